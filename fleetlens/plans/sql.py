@@ -295,7 +295,11 @@ FLEET_END_TO_END_SQL = f"""WITH {BACKFILL},
 {_store_records('backfill')}
 SELECT db, hash_key, field, value_text, value_num FROM new_records"""
 
-# Query name -> reference SQL.
+STORE_METRICS_SQL = f"""WITH {ENRICHED_DECODED},
+{_store_records('enriched')}
+SELECT db, hash_key, field, value_text, value_num FROM new_records"""
+
+# Query name -> reference SQL. A stream's final state must equal its batch result.
 ORACLE_SQL = {
     "total_distance": TOTAL_DISTANCE_SQL,
     "avg_speed": AVG_SPEED_SQL,
@@ -321,4 +325,15 @@ ORACLE_SQL = {
     "store_bucket_records": STORE_BUCKET_RECORDS_SQL,
     "store_upsert": STORE_UPSERT_SQL,
     "fleet_end_to_end": FLEET_END_TO_END_SQL,
+    "stream_total_distance": TOTAL_DISTANCE_SQL,
+    "stream_avg_speed": AVG_SPEED_SQL,
+    "stream_trailing_avg_speed": TRAILING_AVG_SPEED_SQL,
+    "stream_peak_speed": PEAK_SPEED_PER_MINUTE_SQL,
+    "stream_latest_position": LATEST_POSITION_SQL,
+    "stream_fastest_vehicle": FASTEST_VEHICLE_PER_MINUTE_SQL,
+    "stream_location_counts": LOCATION_COUNTS_SQL,
+    "stream_vehicle_summary": VEHICLE_SUMMARY_SQL,
+    "stream_decode_raw": DECODE_RAW_SQL,
+    "metrics_stream": STORE_METRICS_SQL,
+    "metrics_restart": STORE_METRICS_SQL,
 }
