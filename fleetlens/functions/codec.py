@@ -34,9 +34,17 @@ def decode_messages(
     keep: list[str] | tuple[str, ...] = ("topic_partition", "msg_offset"),
     value_col: str = "msg_value",
 ) -> DataFrame:
-    """Flatten decoded ``value_col`` into the schema's columns, after ``keep``."""
-    parsed = messages.select(*keep, decode_json(value_col, schema).alias("_msg"))
-    return parsed.select(*keep, *[F.col("_msg")[f.name].alias(f.name) for f in schema.fields])
+    """Flatten decoded ``value_col`` into the schema's columns, after ``keep``.
+
+    The struct is flattened with ``inline(array(...))`` rather than by field
+    access. Field access lets the optimizer substitute the parse into every
+    predicate pushed down from above (``vehicle_id IS NOT NULL AND latitude
+    IS NOT NULL ...``), which parses each message once per predicate. A
+    generator's output cannot be substituted, so each message is parsed
+    exactly once and filters run on plain columns.
+    """
+    parsed = F.array(decode_json(value_col, schema))
+    return messages.select(*keep, F.inline(parsed))
 
 
 def decode_raw(messages: DataFrame, keep=("topic_partition", "msg_offset")) -> DataFrame:

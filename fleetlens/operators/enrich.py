@@ -40,16 +40,46 @@ def valid_enriched(decoded: DataFrame) -> DataFrame:
     return decoded.where(all_present(decoded, ENRICHED_FIELDS))
 
 
+def _step(step_seconds: int):
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(step_seconds))
+
+
 def pair_with_previous(pings: DataFrame, step_seconds: int = 1) -> DataFrame:
     """Join each ping with every ping of the same vehicle exactly ``step_seconds`` earlier.
 
     Output: the later ping's four fields, then the earlier one's with prefix ``p_``.
+
+    Batch input is keyed twice per ping, at its own time ``t`` and at ``t +
+    step``, hash-partitioned once on ``(vehicle_id, key)`` and joined with
+    itself. Both sides are the same plan, so Spark shuffles it once and reuses
+    the exchange: the input is scanned and decoded once, and a busy vehicle
+    spreads over partitions by time. A stream keeps the plain self-join on the event-time column,
+    which its watermark needs in order to evict join state.
     """
+    if pings.isStreaming:
+        return _pair_stream(pings, step_seconds)
+    keys = F.explode(F.array(F.col("timestamp"), F.col("timestamp") + _step(step_seconds))).alias("k")
+    keyed = pings.select(*RAW_FIELDS, keys).repartition("vehicle_id", "k")
+    # Both sides grow with the input, so this is a shuffle sort-merge join, never a broadcast.
+    prev = keyed.select(*[F.col(c).alias(PREFIX + c) for c in keyed.columns]).hint("merge")
+    # Under one key the only rows with different times are pings at k and pings at k - step,
+    # so "left is later" picks exactly the (ping, predecessor) pairs. The condition spans both
+    # sides, so no per-side filter splits the shared exchange.
+    joined = keyed.join(
+        prev,
+        (F.col("vehicle_id") == F.col(PREFIX + "vehicle_id"))
+        & (F.col("k") == F.col(PREFIX + "k"))
+        & (F.col("timestamp") > F.col(PREFIX + "timestamp")),
+        "inner",
+    )
+    return joined.select(*RAW_FIELDS, *[PREFIX + c for c in RAW_FIELDS])
+
+
+def _pair_stream(pings: DataFrame, step_seconds: int) -> DataFrame:
     cur = pings.select(*RAW_FIELDS)
     prev = pings.select(*[F.col(c).alias(PREFIX + c) for c in RAW_FIELDS])
-    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(step_seconds))
     cond = (F.col("vehicle_id") == F.col(PREFIX + "vehicle_id")) & (
-        F.col("timestamp") == F.col(PREFIX + "timestamp") + step
+        F.col("timestamp") == F.col(PREFIX + "timestamp") + _step(step_seconds)
     )
     return cur.join(prev, cond, "inner")
 

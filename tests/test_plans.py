@@ -45,3 +45,14 @@ def test_trailing_average_joins_on_vehicle_and_time_bucket(spark, sf001):
     plan = _plan(metrics.trailing_avg_speed(jobs._enriched(spark, sf001)))
     assert "Window" not in plan
     assert "k_bucket" in plan
+
+
+def test_pairing_scans_and_shuffles_the_topic_once(spark, sf001):
+    from pyspark.sql import functions as F
+
+    df = pipelines.enriched_from_messages(read_landed(spark, os.path.join(sf001, "ping_messages.parquet")))
+    agg = df.agg(F.count("*"))
+    agg.collect()
+    final = agg._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in final
+    assert "SortMergeJoin" in final and "BroadcastHashJoin" not in final
