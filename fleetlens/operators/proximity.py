@@ -159,7 +159,9 @@ def location_counts(positions: DataFrame, locations: DataFrame, **kw) -> DataFra
     ``positions`` has one row per vehicle. Names are kept exactly as stored.
     """
     inside = points_in_circles(positions.select("vehicle_id", "latitude", "longitude"), locations, **kw)
-    counts = inside.groupBy("location").agg(F.countDistinct("vehicle_id").alias("n"))
+    # One position per vehicle and one cell per position and level, so each
+    # (location, vehicle) pair appears once: a plain count is a distinct count.
+    counts = inside.groupBy("location").agg(F.count(F.lit(1)).alias("n"))
     return (
         locations.select("location")
         .join(counts, "location", "left")

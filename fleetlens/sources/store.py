@@ -165,3 +165,36 @@ class KeyedStore:
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a store export ``(db, hash_key, field, value)``."""
     return spark.read.schema(STORE_EXPORT).parquet(path)
+
+
+def push_to_external(recs: DataFrame, connect, batch_size: int = 500) -> None:
+    """Write store records to an external key-value store from the executors.
+
+    ``connect(db)`` must return a client with ``hset(key, mapping=dict)``,
+    the shape of a Redis hash client, opened on each executor. Records are
+    grouped per key inside each partition and sent as one ``hset`` per key,
+    at most ``batch_size`` fields at a time; nothing passes through the
+    driver. Numbers are sent as their text, like the store's export format.
+    The write sets the given fields and leaves the others, so repeating it
+    (a replayed micro-batch) is harmless.
+    """
+    grouped = recs.groupBy("db", "hash_key").agg(
+        F.collect_list(F.struct("field", "value_text", "value_num")).alias("fields")
+    )
+
+    def send(rows):
+        clients = {}
+        for row in rows:
+            client = clients.get(row.db)
+            if client is None:
+                client = clients[row.db] = connect(row.db)
+            mapping = {}
+            for f in row.fields:
+                mapping[f.field] = f.value_text if f.value_text is not None else repr(f.value_num)
+                if len(mapping) >= batch_size:
+                    client.hset(row.hash_key, mapping=mapping)
+                    mapping = {}
+            if mapping:
+                client.hset(row.hash_key, mapping=mapping)
+
+    grouped.foreachPartition(send)

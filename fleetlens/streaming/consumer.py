@@ -86,16 +86,23 @@ def windowed_peak_speed(enriched: DataFrame, delay: str = "5 minutes") -> DataFr
     return win.select("vehicle_id", F.col("w.start").alias("bucket"), "max_speed")
 
 
-def _start(df: DataFrame, fn, checkpoint: str, mode: str, available_now: bool):
+def _start(df: DataFrame, fn, checkpoint: str, mode: str, available_now: bool, processing_time: str | None):
     writer = df.writeStream.outputMode(mode).foreachBatch(fn).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
-def start_all(plan, checkpoint_root: str, available_now: bool) -> list[StreamingQuery]:
+def start_all(
+    plan, checkpoint_root: str, available_now: bool, processing_time: str | None = None
+) -> list[StreamingQuery]:
     """Start ``(name, frame, batch_fn, mode)`` queries together; with ``available_now`` wait for all."""
-    queries = [_start(df, fn, f"{checkpoint_root}/{name}", mode, available_now) for name, df, fn, mode in plan]
+    queries = [
+        _start(df, fn, f"{checkpoint_root}/{name}", mode, available_now, processing_time)
+        for name, df, fn, mode in plan
+    ]
     if available_now:
         for q in queries:
             q.awaitTermination()
