@@ -122,6 +122,42 @@ def point_cells(points: DataFrame, levels=LEVELS) -> DataFrame:
     )
 
 
+class CircleIndex:
+    """Named circles laid out on the grid once, for joining many point sets.
+
+    The cells are counted once against ``max_broadcast_rows`` to decide
+    between a broadcast and a shuffled join, and cached, so a stream that
+    counts positions every micro-batch does not redo either.
+    """
+
+    def __init__(self, circles: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS, levels=LEVELS):
+        circ = circles.select(
+            "location",
+            F.col("latitude").alias("c_lat"),
+            F.col("longitude").alias("c_lon"),
+            "radius_km",
+        )
+        self.levels = levels
+        self.cells = circle_cells(circ, levels).cache()
+        self.broadcast = self.cells.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+
+    def points_inside(self, points: DataFrame) -> DataFrame:
+        """Pairs (circle, point) with the point strictly inside the circle.
+
+        ``points`` needs ``latitude, longitude`` (other columns are carried).
+        Output: the point's columns, ``location`` and ``distance_km_from_centre``.
+        """
+        right = F.broadcast(self.cells) if self.broadcast else self.cells
+        pts = point_cells(points, self.levels)
+        joined = pts.join(right, ["level", "lat_cell", "lon_cell"], "inner")
+        dist = haversine_km("latitude", "longitude", "c_lat", "c_lon")
+        return (
+            joined.select(*points.columns, "location", "radius_km", dist.alias("distance_km_from_centre"))
+            .where(F.col("distance_km_from_centre") < F.col("radius_km"))
+            .drop("radius_km")
+        )
+
+
 def points_in_circles(
     points: DataFrame,
     circles: DataFrame,
@@ -130,35 +166,22 @@ def points_in_circles(
 ) -> DataFrame:
     """Pairs (circle, point) with the point strictly inside the circle.
 
-    ``points`` needs ``latitude, longitude`` (other columns are carried);
-    ``circles`` needs ``location, latitude, longitude, radius_km``. Output:
-    the point's columns, ``location`` and ``distance_km_from_centre``.
+    ``circles`` needs ``location, latitude, longitude, radius_km``; see
+    :meth:`CircleIndex.points_inside` for the output.
     """
-    circ = circles.select(
-        "location",
-        F.col("latitude").alias("c_lat"),
-        F.col("longitude").alias("c_lon"),
-        "radius_km",
-    )
-    cells = circle_cells(circ, levels)
-    n_cells = cells.limit(max_broadcast_rows + 1).count()
-    right = F.broadcast(cells) if n_cells <= max_broadcast_rows else cells
-    pts = point_cells(points, levels)
-    joined = pts.join(right, ["level", "lat_cell", "lon_cell"], "inner")
-    dist = haversine_km("latitude", "longitude", "c_lat", "c_lon")
-    return (
-        joined.select(*points.columns, "location", "radius_km", dist.alias("distance_km_from_centre"))
-        .where(F.col("distance_km_from_centre") < F.col("radius_km"))
-        .drop("radius_km")
-    )
+    return CircleIndex(circles, max_broadcast_rows, levels).points_inside(points)
 
 
-def location_counts(positions: DataFrame, locations: DataFrame, **kw) -> DataFrame:
+def location_counts(
+    positions: DataFrame, locations: DataFrame, index: CircleIndex | None = None, **kw
+) -> DataFrame:
     """Per locations row: how many vehicles' positions lie strictly inside; zeros included.
 
     ``positions`` has one row per vehicle. Names are kept exactly as stored.
+    Pass ``index`` to reuse circles already laid out on the grid.
     """
-    inside = points_in_circles(positions.select("vehicle_id", "latitude", "longitude"), locations, **kw)
+    index = index or CircleIndex(locations, **kw)
+    inside = index.points_inside(positions.select("vehicle_id", "latitude", "longitude"))
     # One position per vehicle and one cell per position and level, so each
     # (location, vehicle) pair appears once: a plain count is a distinct count.
     counts = inside.groupBy("location").agg(F.count(F.lit(1)).alias("n"))

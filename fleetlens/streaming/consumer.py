@@ -117,8 +117,10 @@ def _field_writer(store: KeyedStore, writer: str, db: int, key: str, fields: dic
 
 
 def _counts_writer(store: KeyedStore, locations: DataFrame):
+    index = proximity.CircleIndex(locations)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = proximity.location_counts(batch, locations)
+        counts = proximity.location_counts(batch, locations, index)
         store.write_batch(
             records(DB_LOCATIONS, "location", {"vehicles_count": "vehicles_count"}, counts),
             "location_counts", batch_id,
@@ -126,9 +128,9 @@ def _counts_writer(store: KeyedStore, locations: DataFrame):
     return write
 
 
-def store_metrics_plan(enriched: DataFrame, locations: DataFrame, store: KeyedStore) -> list:
-    """The four store metrics as ``(name, frame, batch_fn, mode)``."""
-    return [
+def store_metrics_plan(enriched: DataFrame, locations: DataFrame | None, store: KeyedStore) -> list:
+    """The store metrics as ``(name, frame, batch_fn, mode)``; location counts only when places are given."""
+    plan = [
         ("total_distance", running_totals(enriched),
          _field_writer(store, "total_distance", DB_VEHICLES, "vehicle_id", {"total_distance_km": "total_distance_km"}),
          "update"),
@@ -139,8 +141,10 @@ def store_metrics_plan(enriched: DataFrame, locations: DataFrame, store: KeyedSt
          _field_writer(store, "fastest_vehicle", DB_BUCKETS, "bucket_key",
                        {"vehicle_id": "vehicle_id", "max_speed": "max_speed"}, leader_rows),
          "update"),
-        ("location_counts", running_positions(enriched), _counts_writer(store, locations), "complete"),
     ]
+    if locations is not None:
+        plan.append(("location_counts", running_positions(enriched), _counts_writer(store, locations), "complete"))
+    return plan
 
 
 def vehicle_summary_plan(enriched: DataFrame, store: KeyedStore) -> list:
