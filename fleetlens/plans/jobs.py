@@ -159,9 +159,17 @@ def unpaired_pings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_pings_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Per vehicle: valid pings more than ten seconds behind the stream's progress."""
+    """Per vehicle: valid pings more than ten seconds behind the stream's progress.
+
+    The check reads the pings twice (progress per arrival time, then every
+    ping against it), so the three columns it needs are decoded once and kept
+    as a table rather than parsing the JSON twice.
+    """
     pings = pipelines.pings_from_messages(_messages(spark, folder, "ping_messages"), keep=("ingest_time",))
-    return quality.late_pings(pings, 10.0)
+    slim = materialize(
+        pings.select("vehicle_id", "timestamp", "ingest_time"), f"{run_folder(spark, 'late-pings')}/pings"
+    )
+    return quality.late_pings(slim, 10.0)
 
 
 def quarantine_rejected_job(spark: SparkSession, folder: str) -> DataFrame:

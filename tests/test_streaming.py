@@ -116,3 +116,51 @@ def test_lake_stream_reads_committed_rows(spark, scratch):
     assert enricher.read_lake(spark, f"{root}/lake").count() == 1
     assert "event_date" not in enricher.read_lake(spark, f"{root}/lake").columns
     assert spark.read.parquet(f"{root}/lake").select(F.col("event_date").cast("string")).first()[0] == "2024-01-01"
+
+
+def _drop_last_commit(checkpoint: str) -> None:
+    # Simulates a crash after the last micro-batch wrote its output but before it committed.
+    commits = sorted((f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()), key=int)
+    os.remove(f"{checkpoint}/commits/{commits[-1]}")
+    crc = f"{checkpoint}/commits/.{commits[-1]}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+def test_metrics_restart_replays_without_double_counting(spark, tmp_path):
+    scratch = str(tmp_path)
+    topic, root = f"{scratch}/topic", f"{scratch}/out"
+    locs = f"{scratch}/locations"
+    spark.createDataFrame([("P", 48.85, 2.35, 5.0), ("Far", 0.0, 0.0, 1.0)],
+                          "location string, latitude double, longitude double, radius_km double").write.parquet(locs)
+    docs = [[_enriched_doc("A", t, 10.0 + t) for t in (0, 1)], [_enriched_doc("B", 70, 30.0)],
+            [_enriched_doc("A", 130, 5.0), _enriched_doc("B", 71, 31.0)], [_enriched_doc("C", 3, 60.0)]]
+    for i, d in enumerate(docs[:2]):
+        _land(spark, topic, i, d, scratch)
+    jobs.metrics_stream_job(spark, topic, locs, root)
+    for name in ("total_distance", "avg_speed", "fastest_vehicle", "location_counts"):
+        _drop_last_commit(f"{root}/checkpoints/{name}")
+    for i, d in enumerate(docs[2:], start=2):
+        _land(spark, topic, i, d, scratch)
+    got = jobs.metrics_stream_job(spark, topic, locs, root)
+    from fleetlens.plans.pipelines import store_records
+    from fleetlens.sources.messages import read_locations
+
+    expect = store_records(_batch(spark, topic), read_locations(spark, locs))
+    cols = ["db", "hash_key", "field", "value_text", "value_num"]
+    assert _as_set(got, cols) == _as_set(expect, cols)
+
+
+def test_results_do_not_depend_on_partitioning(spark, enriched_topic):
+    from fleetlens.operators.enrich import enrich_pings
+    from fleetlens.plans.pipelines import pings_from_messages
+
+    outs = []
+    for n in (1, 3, 7):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", str(n))
+        raw = session.read.schema(LANDED_MESSAGE).parquet(enriched_topic).repartition(n)
+        pings = pings_from_messages(raw)
+        outs.append(_as_set(metrics.vehicle_summary(enrich_pings(pings)),
+                            ["vehicle_id", "total_distance_km", "avg_speed", "speed_5m_average"]))
+    assert outs[0] == outs[1] == outs[2]
