@@ -86,29 +86,63 @@ def records(db: int, key: Column | str, fields: dict[str, Column | str], rows: D
 
 
 class KeyedStore:
-    """A keyed store kept as a base table plus a log of batch writes under ``root``."""
+    """A keyed store kept as versioned base layers plus a log of batch writes under ``root``.
+
+    Layout::
+
+        base/v=<k>/                      full records as of version k
+        marks/v=<k>/                     per writer, the last batch folded into base k
+        log/writer=<w>/batch_id=<n>/     fields writer w set in its batch n
+
+    A version counts once its marks are written. Reads take the newest
+    version's base plus the log batches after its marks; the marks become
+    partition filters, so folded batches are never listed or read again.
+    Compaction folds the log into a new version and deletes nothing.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def base_path(self) -> str:
-        return f"{self.root}/base"
-
     @property
     def log_path(self) -> str:
         return f"{self.root}/log"
 
-    def _exists(self, path: str) -> bool:
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return jpath, jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _exists(self, path: str) -> bool:
+        jpath, fs = self._fs_path(path)
         return fs.exists(jpath)
 
+    def versions(self) -> list[int]:
+        """Complete base versions, oldest first."""
+        jpath, fs = self._fs_path(f"{self.root}/marks")
+        if not fs.exists(jpath):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(jpath)]
+        return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+
+    def _marks(self, version: int | None) -> dict[str, int]:
+        if version is None:
+            return {}
+        rows = self.spark.read.parquet(f"{self.root}/marks/v={version}").collect()
+        return {r.writer: int(r.upto) for r in rows}
+
+    def _write_version(self, recs: DataFrame, marks: dict[str, int]) -> int:
+        done = self.versions()
+        version = (done[-1] + 1) if done else 0
+        recs.select(*STORE_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/base/v={version}")
+        marks_df = self.spark.createDataFrame(list(marks.items()), "writer string, upto long")
+        marks_df.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/marks/v={version}")
+        return version
+
     def write_base(self, recs: DataFrame) -> None:
-        """Replace the base layer with ``recs`` (typed records)."""
-        recs.select(*STORE_COLUMNS).write.mode("overwrite").parquet(self.base_path)
+        """Make ``recs`` (typed records) the base; log batches written so far still apply over it."""
+        done = self.versions()
+        self._write_version(recs, self._marks(done[-1] if done else None))
 
     def import_export(self, export: DataFrame) -> None:
         """Load an export of ``(db, hash_key, field, value)`` rows as the base layer."""
@@ -130,13 +164,29 @@ class KeyedStore:
             batch_id.cast("long").alias("batch_id"),
         )
 
-    def _layers(self) -> DataFrame:
+    @staticmethod
+    def _after(marks: dict[str, int], upto: dict[str, int] | None = None) -> Column:
+        """Log rows newer than ``marks`` (and, when given, no newer than ``upto``)."""
+        cond = F.lit(True)
+        for w, n in marks.items():
+            cond = cond & ~((F.col("writer") == w) & (F.col("batch_id") <= n))
+        if upto is not None:
+            keep = F.lit(False)
+            for w, n in upto.items():
+                keep = keep | ((F.col("writer") == w) & (F.col("batch_id") <= n))
+            cond = cond & keep
+        return cond
+
+    def _layers(self, upto: dict[str, int] | None = None) -> DataFrame:
+        done = self.versions()
+        version = done[-1] if done else None
         parts = []
-        if self._exists(self.base_path):
-            base = self.spark.read.schema(STORE_RECORD).parquet(self.base_path)
+        if version is not None:
+            base = self.spark.read.schema(STORE_RECORD).parquet(f"{self.root}/base/v={version}")
             parts.append(base.select(*STORE_COLUMNS, self._version(0, F.lit(""), F.lit(-1)).alias("version")))
         if self._exists(self.log_path):
             log = self.spark.read.option("basePath", self.log_path).parquet(self.log_path)
+            log = log.where(self._after(self._marks(version), upto))
             parts.append(
                 log.select(*STORE_COLUMNS, self._version(1, F.col("writer"), F.col("batch_id")).alias("version"))
             )
@@ -148,18 +198,35 @@ class KeyedStore:
             out = out.unionByName(p)
         return out
 
-    def read(self) -> DataFrame:
-        """Current records: one row per ``(db, hash_key, field)``, newest write wins."""
-        latest = self._layers().groupBy("db", "hash_key", "field").agg(
+    @staticmethod
+    def _latest(layers: DataFrame) -> DataFrame:
+        latest = layers.groupBy("db", "hash_key", "field").agg(
             F.max_by(F.struct("value_text", "value_num"), "version").alias("v")
         )
         return latest.select("db", "hash_key", "field", "v.value_text", "v.value_num")
 
-    def compact(self, target_root: str) -> "KeyedStore":
-        """Write the current records as the base of a new store at ``target_root``."""
-        target = KeyedStore(self.spark, target_root)
-        target.write_base(self.read())
-        return target
+    def read(self) -> DataFrame:
+        """Current records: one row per ``(db, hash_key, field)``, newest write wins."""
+        return self._latest(self._layers())
+
+    def compact(self) -> int:
+        """Fold the log into a new base version; returns the version.
+
+        Each writer's newest batch stays in the log: it is the only one a
+        restarted stream can replay and rewrite, so folding it could race with
+        that rewrite. Run compactions one at a time, e.g. from a scheduler;
+        writers may keep writing meanwhile.
+        """
+        if not self._exists(self.log_path):
+            done = self.versions()
+            return done[-1] if done else self._write_version(self.read(), {})
+        log = self.spark.read.option("basePath", self.log_path).parquet(self.log_path)
+        newest = {r.writer: int(r.n) for r in log.groupBy("writer").agg(F.max("batch_id").alias("n")).collect()}
+        done = self.versions()
+        marks = self._marks(done[-1] if done else None)
+        upto = {w: max(n - 1, marks.get(w, -1)) for w, n in newest.items()}
+        folded = self._latest(self._layers(upto))
+        return self._write_version(folded, {**marks, **upto})
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

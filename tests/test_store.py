@@ -59,9 +59,30 @@ def test_text_fields_go_to_value_text(spark):
     assert got == {(1, "k", "vehicle_id"): ("TRK1", None), (1, "k", "max_speed"): (None, 3.5)}
 
 
-def test_compaction_keeps_current_values(spark, scratch):
+def test_compaction_keeps_current_values_and_later_writes_still_win(spark, scratch):
     store = KeyedStore(spark, f"{scratch}/store")
-    df = spark.createDataFrame([("V1", 1.0)], "vehicle_id string, x double")
-    store.write_batch(records(0, "vehicle_id", {"total_distance_km": "x"}, df), "distance", 0)
-    compacted = store.compact(f"{scratch}/store2")
-    assert _rows(compacted.read()) == _rows(store.read())
+    store.import_export(spark.createDataFrame(
+        [(0, "V1", "depot_note", "north"), (0, "V9", "total_distance_km", "9")],
+        "db int, hash_key string, field string, value string",
+    ))
+
+    def batch(writer, batch_id, rows, field="total_distance_km"):
+        df = spark.createDataFrame(rows, "vehicle_id string, x double")
+        store.write_batch(records(0, "vehicle_id", {field: "x"}, df), writer, batch_id)
+
+    for i in range(4):
+        batch("distance", i, [("V1", float(i)), (f"V{i}", 10.0 + i)])
+    batch("speed", 0, [("V1", 7.0)], "speed_5m_average")
+    before = _rows(store.read())
+    v = store.compact()
+    assert v == 1 and store.versions() == [0, 1]
+    assert _rows(store.read()) == before
+    # The newest batch of each writer stays in the log; a replay of it still applies.
+    batch("distance", 3, [("V1", 3.0), ("V3", 13.0)])
+    batch("distance", 4, [("V1", 4.0)])
+    after = _rows(store.read())
+    assert after[(0, "V1", "total_distance_km")] == (None, 4.0)
+    assert after[(0, "V1", "depot_note")] == ("north", None)
+    assert after[(0, "V1", "speed_5m_average")] == (None, 7.0)
+    store.compact()
+    assert _rows(store.read()) == after
