@@ -126,11 +126,14 @@ class CircleIndex:
     """Named circles laid out on the grid once, for joining many point sets.
 
     The cells are counted once against ``max_broadcast_rows`` to decide
-    between a broadcast and a shuffled join, and cached, so a stream that
-    counts positions every micro-batch does not redo either.
+    between a broadcast and a shuffled join. With ``keep=True`` they are also
+    cached, so a stream that counts positions every micro-batch does not lay
+    them out again.
     """
 
-    def __init__(self, circles: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS, levels=LEVELS):
+    def __init__(
+        self, circles: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS, levels=LEVELS, keep: bool = False
+    ):
         circ = circles.select(
             "location",
             F.col("latitude").alias("c_lat"),
@@ -138,7 +141,9 @@ class CircleIndex:
             "radius_km",
         )
         self.levels = levels
-        self.cells = circle_cells(circ, levels).cache()
+        self.cells = circle_cells(circ, levels)
+        if keep:
+            self.cells = self.cells.cache()
         self.broadcast = self.cells.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
 
     def points_inside(self, points: DataFrame) -> DataFrame:

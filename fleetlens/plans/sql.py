@@ -282,6 +282,14 @@ SELECT hash_key AS bucket_key,
   TRY_CAST(max(value) FILTER (WHERE field = 'max_speed') AS DOUBLE) AS max_speed
 FROM snapshot WHERE db = 1 GROUP BY hash_key"""
 
+STORE_VEHICLE_RECORDS_SQL = f"""WITH {_SNAPSHOT_RECORDS}
+SELECT hash_key AS vehicle_id,
+  TRY_CAST(max(value) FILTER (WHERE field = 'total_distance_km') AS DOUBLE) AS total_distance_km,
+  TRY_CAST(max(value) FILTER (WHERE field = 'speed_5m_average') AS DOUBLE) AS speed_5m_average,
+  coalesce(map_from_entries(list(struct_pack(k := field, v := value))
+    FILTER (WHERE field NOT IN ('total_distance_km', 'speed_5m_average'))), MAP {{}}) AS other_fields
+FROM snapshot WHERE db = 0 GROUP BY hash_key"""
+
 STORE_UPSERT_SQL = f"""WITH {ENRICHED_DECODED},
 {_store_records('enriched')},
 {_SNAPSHOT_RECORDS}
@@ -323,6 +331,7 @@ ORACLE_SQL = {
     "late_pings": LATE_PINGS_SQL,
     "store_read_latest": STORE_READ_LATEST_SQL,
     "store_bucket_records": STORE_BUCKET_RECORDS_SQL,
+    "store_vehicle_records": STORE_VEHICLE_RECORDS_SQL,
     "store_upsert": STORE_UPSERT_SQL,
     "fleet_end_to_end": FLEET_END_TO_END_SQL,
     "stream_total_distance": TOTAL_DISTANCE_SQL,

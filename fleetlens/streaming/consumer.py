@@ -117,7 +117,7 @@ def _field_writer(store: KeyedStore, writer: str, db: int, key: str, fields: dic
 
 
 def _counts_writer(store: KeyedStore, locations: DataFrame):
-    index = proximity.CircleIndex(locations)
+    index = proximity.CircleIndex(locations, keep=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = proximity.location_counts(batch, locations, index)
