@@ -218,11 +218,16 @@ def store_vehicle_records_job(spark: SparkSession, folder: str) -> DataFrame:
     """Namespace 0 as one typed record per vehicle, unknown fields kept in a map."""
     known = ["total_distance_km", "speed_5m_average"]
     rows = _namespace(spark, folder, 0)
+
+    def number(field: str):
+        return F.max(F.when(F.col("field") == field, F.col("value"))).try_cast("double").alias(field)
+
+    # Fields of one key are few; collect_list skips the nulls of known fields.
     other = F.when(~F.col("field").isin(*known), F.struct("field", "value"))
     return rows.groupBy("hash_key").agg(
-        F.max(F.when(F.col("field") == "total_distance_km", F.col("value"))).try_cast("double").alias("total_distance_km"),
-        F.max(F.when(F.col("field") == "speed_5m_average", F.col("value"))).try_cast("double").alias("speed_5m_average"),
-        F.map_from_entries(F.filter(F.collect_list(other), lambda e: e.isNotNull())).alias("other_fields"),
+        number("total_distance_km"),
+        number("speed_5m_average"),
+        F.map_from_entries(F.collect_list(other)).alias("other_fields"),
     ).withColumnRenamed("hash_key", "vehicle_id")
 
 

@@ -276,8 +276,9 @@ SELECT db, hash_key, field, value_text, value_num FROM snapshot_records"""
 
 STORE_BUCKET_RECORDS_SQL = f"""WITH {_SNAPSHOT_RECORDS}
 SELECT hash_key AS bucket_key,
-  timezone('UTC', TRY_CAST(CASE WHEN regexp_matches(hash_key, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
-                          THEN hash_key || 'Z' END AS TIMESTAMPTZ)) AS bucket,
+  timezone('UTC', TRY_CAST(
+    CASE WHEN regexp_matches(hash_key, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+    THEN hash_key || 'Z' END AS TIMESTAMPTZ)) AS bucket,
   max(value) FILTER (WHERE field = 'vehicle_id') AS vehicle_id,
   TRY_CAST(max(value) FILTER (WHERE field = 'max_speed') AS DOUBLE) AS max_speed
 FROM snapshot WHERE db = 1 GROUP BY hash_key"""

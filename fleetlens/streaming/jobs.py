@@ -43,9 +43,8 @@ def _run_to_log(df: DataFrame, mode: str, root: str, name: str, keys: list[str])
 
 def enrich_stream_job(spark: SparkSession, raw_topic: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Pair the raw topic under a 10 s watermark into the lake and publish it to the enriched topic."""
-    enricher.run_enricher(
-        stream_landed(spark, raw_topic, files_per_batch), f"{root}/lake", f"{root}/enriched_topic", f"{root}/checkpoints"
-    )
+    raw = stream_landed(spark, raw_topic, files_per_batch)
+    enricher.run_enricher(raw, f"{root}/lake", f"{root}/enriched_topic", f"{root}/checkpoints")
     return enricher.read_lake(spark, f"{root}/lake")
 
 
@@ -86,9 +85,8 @@ def lake_metrics_stream_job(
     spark: SparkSession, raw_topic: str, locations_path: str, root: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Enricher into the lake, then every store metric streamed from the lake: one pairing feeds all."""
-    enricher.run_enricher(
-        stream_landed(spark, raw_topic, files_per_batch), f"{root}/lake", f"{root}/enriched_topic", f"{root}/checkpoints"
-    )
+    raw = stream_landed(spark, raw_topic, files_per_batch)
+    enricher.run_enricher(raw, f"{root}/lake", f"{root}/enriched_topic", f"{root}/checkpoints")
     store = KeyedStore(spark, f"{root}/store")
     consumer.start_store_metrics(
         enricher.stream_lake(spark, f"{root}/lake"),

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from fleetlens.operators import metrics
 from fleetlens.plans.pipelines import enriched_from_topic
 from fleetlens.schemas import LANDED_MESSAGE
-from fleetlens.sources.messages import stream_landed
 from fleetlens.streaming import enricher, jobs
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
