@@ -7,9 +7,9 @@ so a hot vehicle never lands in one task. Only an exact step pairs: a gap or a
 microsecond of clock jitter leaves a ping unpaired, and m pings at ``t`` with
 n at ``t - step`` give m x n pairs, as the wire contract defines.
 
-The same functions accept a streaming DataFrame; with a watermark on
-``timestamp`` the join becomes a stream-stream join whose state is evicted by
-that watermark (see :mod:`fleetlens.streaming.enricher`).
+Streams pair with :func:`pair_stream`, a stream-stream join under an
+event-time watermark whose state is evicted as the watermark passes (see
+:mod:`fleetlens.streaming.enricher`).
 """
 
 from __future__ import annotations
@@ -76,6 +76,8 @@ def pair_with_previous(pings: DataFrame, step_seconds: int = 1) -> DataFrame:
 
 
 def _pair_stream(pings: DataFrame, step_seconds: int) -> DataFrame:
+    # A stream whose caller declared the watermark on ``timestamp``: a plain
+    # self-join on the event-time column, whose watermark evicts join state.
     cur = pings.select(*RAW_FIELDS)
     prev = pings.select(*[F.col(c).alias(PREFIX + c) for c in RAW_FIELDS])
     cond = (F.col("vehicle_id") == F.col(PREFIX + "vehicle_id")) & (
@@ -84,6 +86,34 @@ def _pair_stream(pings: DataFrame, step_seconds: int) -> DataFrame:
     return cur.join(prev, cond, "inner")
 
 
+def pair_stream(pings: DataFrame, step_seconds: int = 1, delay_seconds: int = 10) -> DataFrame:
+    """Pair a stream of valid pings under an event-time watermark ``delay_seconds`` behind the newest ping.
+
+    Same keying as the batch pairing: each ping at ``t`` and at ``t + step``,
+    joined with itself on ``(vehicle_id, key)``, so each micro-batch decodes
+    its input once. The watermark is declared on the key, with the delay
+    lengthened by one step: the newest key is the newest ping plus one step,
+    so the watermark still trails the newest ping by ``delay_seconds``. A ping
+    behind the watermark is dropped, and join state is evicted by key as the
+    watermark passes it. ``pings`` must not carry a watermark already.
+    """
+    keys = F.explode(F.array(F.col("timestamp"), F.col("timestamp") + _step(step_seconds))).alias("k")
+    keyed = (
+        pings.select(*RAW_FIELDS, keys)
+        .withWatermark("k", f"{delay_seconds + step_seconds} seconds")
+        .repartition("vehicle_id", "k")
+    )
+    prev = keyed.select(*[F.col(c).alias(PREFIX + c) for c in keyed.columns])
+    joined = keyed.join(
+        prev,
+        (F.col("vehicle_id") == F.col(PREFIX + "vehicle_id"))
+        & (F.col("k") == F.col(PREFIX + "k"))
+        & (F.col("timestamp") > F.col(PREFIX + "timestamp")),
+        "inner",
+    )
+    return joined.select(*RAW_FIELDS, *[PREFIX + c for c in RAW_FIELDS])
+
+
 def enrich_pairs(pairs: DataFrame, step_seconds: int = 1) -> DataFrame:
     """Later ping's position and time plus ``distance_km`` and ``speed`` (km/h)."""
     distance = haversine_km("latitude", "longitude", PREFIX + "latitude", PREFIX + "longitude")

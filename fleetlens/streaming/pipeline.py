@@ -24,12 +24,12 @@ def start_pipeline(
     store_root: str,
     checkpoint_root: str,
     processing_time: str | None = None,
-    delay: str = enricher.WATERMARK_DELAY,
+    delay_seconds: int = enricher.WATERMARK_DELAY_SECONDS,
 ) -> list[StreamingQuery]:
     """Start the enricher, the enriched-topic publisher and the four store metrics."""
     spark = raw_messages.sparkSession
     lake_q = enricher.start_lake_sink(
-        enricher.enriched_stream(raw_messages, delay), lake_path, f"{checkpoint_root}/lake",
+        enricher.enriched_stream(raw_messages, delay_seconds), lake_path, f"{checkpoint_root}/lake",
         processing_time=processing_time,
     )
     topic_q = enricher.start_topic_sink(

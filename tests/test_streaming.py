@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import metrics
 from fleetlens.plans.pipelines import enriched_from_topic
 from fleetlens.schemas import LANDED_MESSAGE
+from fleetlens.sources.messages import stream_landed
 from fleetlens.streaming import enricher, jobs
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -163,3 +164,15 @@ def test_results_do_not_depend_on_partitioning(spark, enriched_topic):
         outs.append(_as_set(metrics.vehicle_summary(enrich_pings(pings)),
                             ["vehicle_id", "total_distance_km", "avg_speed", "speed_5m_average"]))
     assert outs[0] == outs[1] == outs[2]
+
+
+def test_stream_pairing_decodes_each_batch_once(spark, scratch):
+    topic = f"{scratch}/topic"
+    _land(spark, topic, 0, [_raw("a", 0), _raw("a", 1), _raw("b", 3)], scratch)
+    q = enricher.start_lake_sink(
+        enricher.enriched_stream(stream_landed(spark, topic)), f"{scratch}/lake", f"{scratch}/ckpt", available_now=True
+    )
+    q.awaitTermination()
+    plan = q._jsq.streamingQuery().lastExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
+    assert "ReusedExchange" in plan and "StreamingSymmetricHashJoin" in plan
