@@ -21,6 +21,10 @@ batch. No metric drops a row as late.
 Store writes go through :class:`fleetlens.sources.store.KeyedStore`, one
 folder per writer and batch, overwritten on replay, so a restarted query
 neither loses nor double-counts a batch.
+
+The metric queries should read typed enriched pings (the lake, or the
+enriched topic landed once as a typed table), so that several queries over
+one topic do not each parse its JSON.
 """
 
 from __future__ import annotations

@@ -32,6 +32,21 @@ def _enriched(spark: SparkSession, topic: str, files_per_batch: int) -> DataFram
     return enriched_from_topic(stream_landed(spark, topic, files_per_batch))
 
 
+def _typed_enriched(spark: SparkSession, topic: str, root: str, files_per_batch: int) -> DataFrame:
+    """Land the topic's valid enriched pings once as a typed table, and stream that table.
+
+    Jobs that run several queries over the same topic read this instead of
+    each decoding the JSON: the landing is a file sink (exactly once) in the
+    lake's layout.
+    """
+    typed = f"{root}/typed"
+    landing = enricher.start_lake_sink(
+        _enriched(spark, topic, files_per_batch), typed, f"{root}/checkpoints/typed", available_now=True
+    )
+    landing.awaitTermination()
+    return enricher.stream_lake(spark, typed)
+
+
 def _run_to_log(df: DataFrame, mode: str, root: str, name: str, keys: list[str]) -> UpsertLog:
     log = UpsertLog(df.sparkSession, f"{root}/{name}", keys)
     consumer.start_all([(name, df, log.writer(), mode)], f"{root}/checkpoints", available_now=True)
@@ -69,10 +84,15 @@ def stream_decode_raw_job(spark: SparkSession, raw_topic: str, root: str, files_
 def metrics_stream_job(
     spark: SparkSession, enriched_topic: str, locations_path: str, root: str, files_per_batch: int = 1
 ) -> DataFrame:
-    """The four store metrics from the enriched topic, into the keyed store at ``root/store``."""
+    """The four store metrics from the enriched topic, into the keyed store at ``root/store``.
+
+    The topic is decoded once: valid enriched pings land as a typed table
+    (the lake's layout, a file sink, so exactly once), and the four metric
+    queries stream from that table instead of each parsing the JSON again.
+    """
     store = KeyedStore(spark, f"{root}/store")
     consumer.start_store_metrics(
-        _enriched(spark, enriched_topic, files_per_batch),
+        _typed_enriched(spark, enriched_topic, root, files_per_batch),
         read_locations(spark, locations_path),
         store,
         f"{root}/checkpoints",
@@ -179,7 +199,7 @@ def stream_location_counts_job(
 def stream_vehicle_summary_job(spark: SparkSession, topic: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """One store record per vehicle, three fields from three writers."""
     store = KeyedStore(spark, f"{root}/store")
-    plan = consumer.vehicle_summary_plan(_enriched(spark, topic, files_per_batch), store)
+    plan = consumer.vehicle_summary_plan(_typed_enriched(spark, topic, root, files_per_batch), store)
     consumer.start_all(plan, f"{root}/checkpoints", available_now=True)
     rows = store.read().where(F.col("db") == 0)
 

@@ -138,7 +138,7 @@ def test_metrics_restart_replays_without_double_counting(spark, tmp_path):
     for i, d in enumerate(docs[:2]):
         _land(spark, topic, i, d, scratch)
     jobs.metrics_stream_job(spark, topic, locs, root)
-    for name in ("total_distance", "avg_speed", "fastest_vehicle", "location_counts"):
+    for name in ("typed", "total_distance", "avg_speed", "fastest_vehicle", "location_counts"):
         _drop_last_commit(f"{root}/checkpoints/{name}")
     for i, d in enumerate(docs[2:], start=2):
         _land(spark, topic, i, d, scratch)
