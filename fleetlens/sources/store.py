@@ -23,6 +23,7 @@ involved, and keys that are written often collapse before the shuffle.
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,7 +92,7 @@ class KeyedStore:
     Layout::
 
         base/v=<k>/                      full records as of version k
-        marks/v=<k>/                     per writer, the last batch folded into base k
+        marks/v=<k>.json                 per writer, the last batch folded into base k
         log/writer=<w>/batch_id=<n>/     fields writer w set in its batch n
 
     A version counts once its marks are written. Reads take the newest
@@ -123,20 +124,34 @@ class KeyedStore:
         if not fs.exists(jpath):
             return []
         names = [st.getPath().getName() for st in fs.listStatus(jpath)]
-        return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+        return sorted(int(n[2:-5]) for n in names if n.startswith("v=") and n.endswith(".json") and n[2:-5].isdigit())
 
     def _marks(self, version: int | None) -> dict[str, int]:
+        # A few bytes of metadata per version, read and written by the driver
+        # through the cluster's filesystem rather than as a Spark job.
         if version is None:
             return {}
-        rows = self.spark.read.parquet(f"{self.root}/marks/v={version}").collect()
-        return {r.writer: int(r.upto) for r in rows}
+        jpath, fs = self._fs_path(f"{self.root}/marks/v={version}.json")
+        stream = fs.open(jpath)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            text = "".join(iter(reader.readLine, None))
+        finally:
+            stream.close()
+        return {w: int(n) for w, n in json.loads(text).items()}
 
     def _write_version(self, recs: DataFrame, marks: dict[str, int]) -> int:
         done = self.versions()
         version = (done[-1] + 1) if done else 0
         recs.select(*STORE_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/base/v={version}")
-        marks_df = self.spark.createDataFrame(list(marks.items()), "writer string, upto long")
-        marks_df.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/marks/v={version}")
+        jpath, fs = self._fs_path(f"{self.root}/marks/v={version}.json")
+        out = fs.create(jpath, True)
+        try:
+            out.write(bytearray(json.dumps(marks, sort_keys=True).encode("utf-8")))
+        finally:
+            out.close()
         return version
 
     def write_base(self, recs: DataFrame) -> None:
