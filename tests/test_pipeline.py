@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import json
 import os
 
@@ -14,6 +16,14 @@ from fleetlens.streaming.pipeline import start_pipeline
 from test_streaming import _land, _raw
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """The streams here carry a few rows per micro-batch; two shuffle partitions keep per-batch state commits few."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 def test_pipeline_fans_out_to_lake_topic_and_store(spark, scratch):
     topic = f"{scratch}/raw"
     _land(spark, topic, 0, [_raw("a", 0), _raw("a", 1), _raw("a", 2), _raw("b", 5), _raw("b", 6)], scratch)

@@ -15,6 +15,14 @@ from fleetlens.schemas import LANDED_MESSAGE
 from fleetlens.sources.messages import stream_landed
 from fleetlens.streaming import enricher, jobs
 
+
+@pytest.fixture(scope="module")
+def spark(spark):
+    """The streams here carry a few rows per micro-batch; two shuffle partitions keep per-batch state commits few."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
