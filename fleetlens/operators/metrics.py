@@ -77,17 +77,6 @@ def fastest_vehicle(enriched: DataFrame, grain: str = "minute", speed: str = "sp
     )
 
 
-def fastest_from_peaks(peaks: DataFrame) -> DataFrame:
-    """Fastest vehicle per bucket from ``peak_speed`` rows (``vehicle_id, bucket, max_speed``)."""
-    lead = peaks.groupBy("bucket").agg(F.min(leader_key("max_speed")).alias("lead"))
-    return lead.select(
-        "bucket",
-        bucket_key("bucket").alias("bucket_key"),
-        F.col("lead.vehicle_id").alias("vehicle_id"),
-        (-F.col("lead.neg_speed")).alias("max_speed"),
-    )
-
-
 def time_bucket_keys(enriched: DataFrame, grain: str = "minute") -> DataFrame:
     """Distinct UTC buckets with the text key the store uses for them."""
     buckets = enriched.select(time_bucket("timestamp", grain).alias("bucket")).distinct()
@@ -154,7 +143,6 @@ def vehicle_summary(enriched: DataFrame, minutes: int = TRAILING_MINUTES) -> Dat
 
 __all__ = [
     "avg_speed",
-    "fastest_from_peaks",
     "fastest_vehicle",
     "latest_position",
     "leader_key",

@@ -132,3 +132,17 @@ def test_encode_then_decode_gives_back_the_pings(spark, rows):
 
     assert sorted(map(norm, got), key=repr) == sorted(map(norm, rows), key=repr)
     assert sorted(keys) == sorted(r[0] for r in rows)
+
+
+def test_kafka_records_map_to_landed_columns(spark):
+    from fleetlens.sources.messages import MESSAGE_COLUMNS, _from_kafka
+
+    # A made-up record in the shape a Kafka source produces.
+    kafka = spark.createDataFrame(
+        [(b"TRK1", b'{"vehicle_id": "TRK1"}', "vehicle_location", 3, 42, datetime(2026, 3, 2, tzinfo=timezone.utc), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+    )
+    row = _from_kafka(kafka).first()
+    assert list(row.asDict()) == ["msg_offset", "topic_partition", "msg_key", "msg_value", "ingest_time"]
+    assert set(MESSAGE_COLUMNS) == set(row.asDict())
+    assert (row.msg_offset, row.topic_partition, row.msg_key) == (42, 3, b"TRK1")
