@@ -9,6 +9,8 @@ converted to UTC. Everything runs in the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,16 @@ def decode_json(value: Column | str, schema: T.StructType) -> Column:
     return F.from_json(col.cast("string"), schema, DECODE_OPTIONS)
 
 
+def _text_is_not_a_number(value: Column, name: str, raw: Column) -> Column:
+    # Spark's reader turns the strings "NaN" and "Infinity" into doubles; on
+    # the wire a number field given as text is invalid. Only a non-finite
+    # result can come from such a string, so the text check runs for those
+    # rare values alone.
+    non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    quoted = raw.rlike('"' + re.escape(name) + r'"\s*:\s*"')
+    return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(value)
+
+
 def decode_messages(
     messages: DataFrame,
     schema: T.StructType = RAW_PING,
@@ -43,8 +55,16 @@ def decode_messages(
     generator's output cannot be substituted, so each message is parsed
     exactly once and filters run on plain columns.
     """
+    raw = "_raw_value"
     parsed = F.array(decode_json(value_col, schema))
-    return messages.select(*keep, F.inline(parsed))
+    flat = messages.select(*keep, F.col(value_col).cast("string").alias(raw), F.inline(parsed))
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.DoubleType):
+            c = _text_is_not_a_number(c, f.name, F.col(raw)).alias(f.name)
+        cols.append(c)
+    return flat.select(*keep, *cols)
 
 
 def decode_raw(messages: DataFrame, keep=("topic_partition", "msg_offset")) -> DataFrame:
@@ -57,6 +77,17 @@ def decode_enriched(messages: DataFrame, keep=("topic_partition", "msg_offset"))
     return decode_messages(messages, ENRICHED_PING, keep)
 
 
+def _bare_non_finite(json_text: Column, numeric_fields: list[str]) -> Column:
+    # to_json quotes non-finite doubles ("NaN", "Infinity"); the wire format
+    # carries them as bare tokens. Only the named number fields are
+    # rewritten, and a quote inside a JSON string is always escaped, so a text
+    # value can never match.
+    if not numeric_fields:
+        return json_text
+    names = "|".join(re.escape(n) for n in numeric_fields)
+    return F.regexp_replace(json_text, f'"({names})":"(NaN|-?Infinity)"', '"$1":$2')
+
+
 def encode_messages(rows: DataFrame, fields: list[str], key_col: str = "vehicle_id") -> DataFrame:
     """Keyed JSON messages: ``msg_key`` = UTF-8 key, ``msg_value`` = UTF-8 JSON of ``fields``.
 
@@ -65,8 +96,10 @@ def encode_messages(rows: DataFrame, fields: list[str], key_col: str = "vehicle_
     Non-finite doubles are written as the bare tokens ``NaN``/``Infinity``,
     which the decoder reads back as doubles.
     """
+    types = dict((f.name, f.dataType) for f in rows.schema.fields)
+    numeric = [c for c in fields if isinstance(types.get(c), (T.DoubleType, T.FloatType))]
     doc = F.to_json(F.struct(*[F.col(c) for c in fields]), ENCODE_OPTIONS)
     return rows.select(
         F.encode(F.col(key_col), "UTF-8").alias("msg_key"),
-        F.encode(doc, "UTF-8").alias("msg_value"),
+        F.encode(_bare_non_finite(doc, numeric), "UTF-8").alias("msg_value"),
     )

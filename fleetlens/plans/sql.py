@@ -7,10 +7,10 @@ with the Spark jobs. They restate the definitions directly (window
 functions, brute-force joins) rather than the distributed plans, so they are
 independent checks. Times are naive UTC ``TIMESTAMP`` values.
 
-The JSON decode mirrors Spark's permissive ``from_json``: a value that is not
-a JSON object decodes to all nulls; a field of the wrong JSON type is null,
-except the text forms of NaN and infinity in number fields; a number in a
-text field is kept as its text; a timestamp without an offset is UTC.
+The JSON decode states the wire rules: a value that is not a JSON object
+decodes to all nulls; a number field given as text (any text) is null while
+a bare NaN is a number; a number in a text field is kept as its text; a
+timestamp without an offset is UTC.
 """
 
 from __future__ import annotations
@@ -21,14 +21,6 @@ def _double(field: str) -> str:
     return f"""CASE
       WHEN json_type(j, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
         THEN CAST(json_extract(j, {path}) AS DOUBLE)
-      WHEN json_type(j, {path}) = 'VARCHAR' THEN CASE json_extract_string(j, {path})
-        WHEN 'NaN' THEN CAST('NaN' AS DOUBLE)
-        WHEN 'Infinity' THEN CAST('Infinity' AS DOUBLE)
-        WHEN '+Infinity' THEN CAST('Infinity' AS DOUBLE)
-        WHEN '+INF' THEN CAST('Infinity' AS DOUBLE)
-        WHEN '-Infinity' THEN CAST('-Infinity' AS DOUBLE)
-        WHEN '-INF' THEN CAST('-Infinity' AS DOUBLE)
-      END
     END"""
 
 

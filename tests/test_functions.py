@@ -96,6 +96,8 @@ def test_decode_malformed_messages(spark):
         None,
         b"\xd9\n\xd7iY\xb6",
         b'{"vehicle_id": "TRK0',
+        b'{"vehicle_id": "TRK2", "latitude": "NaN", "longitude": "Infinity", "timestamp": "2026-03-02T01:57:07"}',
+        b'{"vehicle_id": "TRK2", "latitude": NaN, "longitude": -Infinity, "timestamp": "2026-03-02T01:57:07"}',
     ]
     got = decode_raw(_messages(spark, values)).orderBy("msg_offset").select(
         "vehicle_id", "latitude", "longitude", F.unix_micros("timestamp").alias("us")
@@ -106,8 +108,11 @@ def test_decode_malformed_messages(spark):
     assert got[2].latitude is None and got[2].us == t
     assert got[3].us is None and got[3].vehicle_id == "TRK1"
     assert got[4].us == t
-    for r in got[5:]:
+    for r in got[5:10]:
         assert tuple(r) == (None, None, None, None)
+    # Numbers sent as text are not numbers, even when the text spells NaN.
+    assert got[10].latitude is None and got[10].longitude is None
+    assert math.isnan(got[11].latitude) and got[11].longitude == float("-inf")
 
 
 finite = st.floats(allow_nan=False, allow_infinity=False, width=64)
@@ -134,6 +139,13 @@ def test_encode_then_decode_gives_back_the_pings(spark, rows):
     assert sorted(keys) == sorted(r[0] for r in rows)
 
 
+def test_non_finite_numbers_are_bare_tokens(spark):
+    df = spark.createDataFrame([("NaN", float("nan"), float("-inf"))], "vehicle_id string, latitude double, longitude double")
+    text = encode_messages(df, ["vehicle_id", "latitude", "longitude"]).first().msg_value.decode()
+    assert text == '{"vehicle_id":"NaN","latitude":NaN,"longitude":-Infinity}'
+
+
+
 def test_kafka_records_map_to_landed_columns(spark):
     from fleetlens.sources.messages import MESSAGE_COLUMNS, _from_kafka
 
