@@ -56,3 +56,18 @@ def test_pairing_scans_and_shuffles_the_topic_once(spark, sf001):
     final = agg._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in final
     assert "SortMergeJoin" in final and "BroadcastHashJoin" not in final
+
+
+def test_lake_reads_prune_event_dates(spark, sf001, scratch):
+    from fleetlens.streaming.enricher import read_lake
+
+    enriched = pipelines.enriched_from_messages(read_landed(spark, os.path.join(sf001, "ping_messages.parquet")))
+    all_rows = jobs.write_lake(enriched, f"{scratch}/lake").count()
+    one_day = read_lake(spark, f"{scratch}/lake", since="2026-03-03", until="2026-03-03")
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "2026-03-03" in plan
+    from pyspark.sql import functions as F
+
+    days = {r[0] for r in one_day.select(F.to_date("timestamp")).distinct().collect()}
+    assert {str(d) for d in days} == {"2026-03-03"}
+    assert 0 < one_day.count() < all_rows
