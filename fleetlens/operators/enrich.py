@@ -5,7 +5,7 @@ same pings shifted by one step. Keying on both columns spreads a vehicle that
 sends a large share of all messages across every shuffle partition by time,
 so a hot vehicle never lands in one task. Only an exact step pairs: a gap or a
 microsecond of clock jitter leaves a ping unpaired, and m pings at ``t`` with
-n at ``t - step`` give m x n pairs, as the wire contract defines.
+n at ``t - step`` give m x n pairs, as the wire format defines.
 
 Streams pair with :func:`pair_stream`, a stream-stream join under an
 event-time watermark whose state is evicted as the watermark passes (see
