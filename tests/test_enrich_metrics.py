@@ -126,3 +126,26 @@ def test_vehicle_summary_columns(enriched):
     s = metrics.vehicle_summary(enriched)
     assert s.columns == ["vehicle_id", "total_distance_km", "avg_speed", "speed_5m_average"]
     assert s.count() == 5
+
+
+def test_pairing_under_a_hot_vehicle_and_a_burst_of_copies(spark):
+    import random
+    from collections import Counter
+
+    rnd = random.Random(11)
+    rows = []
+    # One vehicle sends about a third of all rows; one of its seconds is a burst of 40 copies.
+    for t in range(600):
+        rows.append(("HOT", 50.0 + t * 1e-5, 4.0, T0 + timedelta(seconds=t)))
+    rows += [("HOT", 50.0, 4.0, T0 + timedelta(seconds=700))] * 40
+    rows += [("HOT", 50.0001, 4.0, T0 + timedelta(seconds=701))] * 3
+    for v in range(60):
+        for t in rnd.sample(range(40), 20):
+            rows.append((f"V{v}", 51.0, 5.0 + t * 1e-5, T0 + timedelta(seconds=t)))
+    df = spark.createDataFrame(rows, "vehicle_id string, latitude double, longitude double, timestamp timestamp")
+    keys = Counter((v, ts) for v, _, _, ts in rows)
+    expect = sum(n * keys.get((v, ts - timedelta(seconds=1)), 0) for (v, ts), n in keys.items())
+    got = enrich_pings(valid_pings(df))
+    assert got.count() == expect
+    hot = got.where("vehicle_id = 'HOT'").groupBy("timestamp").count()
+    assert hot.where(F.col("timestamp") == F.lit(T0 + timedelta(seconds=701))).first()["count"] == 3 * 40
