@@ -41,12 +41,19 @@ def test_haversine_null_and_nan(spark):
     assert math.isnan(got[1])
 
 
-def test_haversine_symmetric_and_non_negative(spark):
-    pts = [(10.0, 20.0, -30.5, 100.25), (89.9, 0.0, -89.9, 180.0), (50.1, 4.3, 50.1000001, 4.3)]
+lat = st.floats(min_value=-90, max_value=90, allow_nan=False)
+lon = st.floats(min_value=-180, max_value=180, allow_nan=False)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(lat, lon, lat, lon), min_size=1, max_size=30))
+def test_haversine_symmetric_bounded_and_non_negative(spark, pts):
     df = spark.createDataFrame(pts, "a double, b double, c double, d double")
     r = df.select(haversine_km("a", "b", "c", "d").alias("x"), haversine_km("c", "d", "a", "b").alias("y")).collect()
+    half_circumference = math.pi * 6371.0
     for row in r:
-        assert row.x == row.y and row.x >= 0
+        assert row.x == row.y
+        assert 0.0 <= row.x <= half_circumference + 1e-9
 
 
 def test_speed_is_distance_per_hour(spark):
