@@ -184,3 +184,25 @@ def test_stream_pairing_decodes_each_batch_once(spark, scratch):
     plan = q._jsq.streamingQuery().lastExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
     assert "ReusedExchange" in plan and "StreamingSymmetricHashJoin" in plan
+
+
+def test_watermarked_peaks_finalize_minutes_and_drop_late_rows(spark, tmp_path):
+    # Spark drops a row as late against the previous micro-batch's watermark, so
+    # the late row here arrives two batches after the watermark passed its minute.
+    scratch = str(tmp_path)
+    topic = f"{scratch}/topic"
+    files = [
+        [_enriched_doc("A", 10, 20.0), _enriched_doc("A", 50, 35.0)],  # minute 0
+        [_enriched_doc("A", 700, 10.0)],  # watermark moves to 400 s (5-minute delay)
+        [_enriched_doc("A", 710, 12.0)],  # minute 0 is final and emitted
+        [_enriched_doc("A", 30, 99.0), _enriched_doc("A", 715, 11.0)],  # the minute-0 row is late
+        [_enriched_doc("A", 1200, 5.0)],  # watermark moves to 900 s
+        [_enriched_doc("A", 1210, 6.0)],  # minute 11 is final and emitted; minute 20 is still open
+    ]
+    for i, docs in enumerate(files):
+        _land(spark, topic, i, docs, scratch)
+    got = {
+        (r.vehicle_id, int((r.bucket.replace(tzinfo=timezone.utc) - T0).total_seconds()) // 60): r.max_speed
+        for r in jobs.stream_peak_speed_watermarked_job(spark, topic, f"{scratch}/out").collect()
+    }
+    assert got == {("A", 0): 35.0, ("A", 11): 12.0}
