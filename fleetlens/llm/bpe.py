@@ -51,56 +51,61 @@ def _classes() -> np.ndarray:
     return out
 
 
-def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Byte position and class of every character of UTF-8 text."""
-    at = np.flatnonzero((data & 0xC0) != 0x80)
-    lead = data[at]
-    kind = _classes()[lead]
-    wide = np.flatnonzero(lead >= 0x80)
-    if len(wide):
+def _byte_classes(data: np.ndarray) -> np.ndarray:
+    """Class of the character to which each byte belongs."""
+    kind = _classes()[:256][data]
+    lead = np.flatnonzero(data >= 0xC0)
+    if len(lead):
         b = np.concatenate((data, np.zeros(3, np.uint8)))
-        p, first = at[wide], lead[wide].astype(np.uint32)
-        one, two, three = ((b[p + k] & 0x3F).astype(np.uint32) for k in (1, 2, 3))
+        first = b[lead].astype(np.uint32)
+        one, two, three = ((b[lead + k] & 0x3F).astype(np.uint32) for k in (1, 2, 3))
         code = np.where(first < 0xE0, (first & 0x1F) << 6 | one, (first & 0x0F) << 12 | one << 6 | two)
         code = np.where(first < 0xF0, code, (first & 0x07) << 18 | one << 12 | two << 6 | three)
-        kind[wide] = _classes()[code]
-    return at, kind
+        of = _classes()[code]
+        kind[lead] = kind[lead + 1] = of
+        for least, k in ((0xE0, 2), (0xF0, 3)):
+            kind[lead[first >= least] + k] = of[first >= least]
+    return kind
 
 
 def pre_tokens(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Start of every pre-token in a slice of texts, as ``PATTERN`` finds them in each text by itself."""
-    at, kind = _characters(data)
-    n = len(at)
+    n = len(data)
     if not n:
-        return at
-    char = np.concatenate((data[at], np.zeros(3, np.uint8)))
-    cut = np.zeros(n + 3, bool)
-    cut[np.searchsorted(at, offsets)] = True
-    blank = char == 0x20
-    runs = np.flatnonzero(np.concatenate(([True], kind[1:] != kind[:-1])) | cut[:n])
+        return np.empty(0, np.int64)
+    kind = _byte_classes(data)
+    cut = np.zeros(n + 4, bool)
+    cut[offsets] = True
+    change = cut[:n].copy()
+    change[1:] |= kind[1:] != kind[:-1]
+    runs = np.flatnonzero(change)
     ends = np.append(runs[1:], n)
     space = kind[runs] == _SPACE
     starts = np.zeros(n + 4, bool)
 
     # A run of letters, numbers or others takes one blank before it along.
     solid = runs[~space]
-    joined = blank[solid - 1] & ~cut[solid] & (solid > 0)
+    joined = (data[solid - 1] == 0x20) & ~cut[solid]
     starts[solid - joined] = True
     # White space before such a run leaves its last character out; a blank goes to the run, any other stands alone.
     starts[runs[space]] = True
-    last = ends[space] - 1
-    starts[last[~cut[last + 1] & (last + 1 < n) & ~blank[last]]] = True
+    end = ends[space]
+    last = end[~cut[end] & (data[end - 1] != 0x20)] - 1
+    while len(wide := np.flatnonzero((data[last] & 0xC0) == 0x80)):
+        last[wide] -= 1
+    starts[last] = True
 
     # An apostrophe that begins a pre-token ends it after s, t, m, d, re, ve or ll.
-    mark = solid[~joined & (char[solid] == 0x27)]
-    one, two = char[mark + 1], char[mark + 2]
+    byte = np.concatenate((data, np.zeros(3, np.uint8)))
+    mark = solid[~joined & (data[solid] == 0x27)]
+    one, two = byte[mark + 1], byte[mark + 2]
     short = np.isin(one, list(b"stmd")) & ~cut[mark + 1]
     pair = ((two == 0x65) & ((one == 0x72) | (one == 0x76))) | ((one == 0x6C) & (two == 0x6C))
     pair &= ~cut[mark + 1] & ~cut[mark + 2]
     starts[mark[short | pair] + 1] = False
     starts[mark[short] + 2] = True
     starts[mark[pair] + 3] = True
-    return at[np.flatnonzero(starts[:n])]
+    return np.flatnonzero(starts[:n])
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -13,18 +13,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 SLICE_BYTES = 2 << 20
-WORDS_AT_ONCE = 1 << 18
+SHORT_SPAN = 64
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 9, 10, 11, 12, 13]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_MULTIPLIER = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
-_BYTE = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-_POWERS = {k: np.ones(1, np.uint64) for k in (_MULTIPLIER, _INVERSE)}
+_MULTIPLIER = 0x9E3779B97F4A7C15
+_FIRST_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
 
 def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,34 +73,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    have = _POWERS[base]
-    if len(have) < n:
-        grown = np.full(max(n, 2 * len(have)), base, np.uint64)
-        grown[0] = 1
-        have = _POWERS[base] = np.cumprod(grown, dtype=np.uint64)
-    return have[:n]
-
-
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each byte span; spans are in order and don't overlap.
+    """64-bit hash of each byte span.
 
-    Prefix sums of a polynomial in the byte positions give a span's hash as a
-    difference, shifted back by its start. Spans are taken some at a time, so
-    memory stays bounded for texts of any length.
+    Short spans are read eight bytes at a time, all of them at once; the few
+    longer ones are hashed one by one.
     """
-    out = np.empty(len(starts), np.uint64)
-    first = 0
-    while first < len(starts):
-        last = min(len(starts), first + WORDS_AT_ONCE)
-        last = max(first + 1, first + int(np.searchsorted(ends[first:last], starts[first] + 2 * SLICE_BYTES)))
-        low, high = int(starts[first]), int(ends[last - 1])
-        sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(_BYTE[data[low:high]] * _powers(_MULTIPLIER, high - low), out=sums[1:])
-        at = starts[first:last] - low
-        out[first:last] = (sums[ends[first:last] - low] - sums[at]) * _powers(_INVERSE, high - low)[at]
-        first = last
-    return mix(out)
+    lengths = ends - starts
+    out = lengths.astype(np.uint64)
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    rest = np.flatnonzero(lengths <= SHORT_SPAN)
+    at, left = starts[rest], lengths[rest]
+    while len(rest):
+        block = eight[at] & _FIRST_BYTES[np.minimum(left, 8)]
+        out[rest] = mix(out[rest] * np.uint64(_MULTIPLIER) + block)
+        more = left > 8
+        rest, at, left = rest[more], at[more] + 8, left[more] - 8
+    view = memoryview(padded)
+    for i in np.flatnonzero(lengths > SHORT_SPAN).tolist():
+        out[i] = xxhash.xxh3_64_intdigest(view[starts[i] : ends[i]])
+    return out
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
