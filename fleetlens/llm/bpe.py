@@ -108,12 +108,6 @@ def pre_tokens(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts[:n])
 
 
-def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The runs of ``flat`` that begin at ``starts``, one after the other."""
-    shift = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-    return flat[shift + np.arange(len(shift))]
-
-
 def pack(numbers: np.ndarray) -> bytes:
     """Compress whole numbers below 2**32, byte by byte of their places."""
     planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
@@ -172,7 +166,7 @@ def _slices(docs: DataFrame, text_col: str, keep: list[str], kinds: tuple[int, .
                     edges = np.append(edges, len(words))
                     for bucket, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
                         if b > a:
-                            text = gather(data, starts[first[a:b]], length[a:b]).tobytes()
+                            text = textops.gather(data, starts[first[a:b]], length[a:b]).tobytes()
                             out.append((_WORDS, number, bucket, zstandard.compress(text, 1), pack(length[a:b]), pack(number_of[a:b]), mark))
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), _SLICE)], schema=_SLICE)
@@ -199,7 +193,7 @@ def _encode_words(encoder: Callable[[], Encoder]) -> Callable[[pa.Table], pa.Tab
         for one in words:
             own = index[at : at + len(one)]
             at += len(one)
-            out.append((pack(n_ids[own]), pack(gather(flat, first[own], n_ids[own]))))
+            out.append((pack(n_ids[own]), pack(textops.gather(flat, first[own], n_ids[own]))))
         kept = group.select(["slice", "codes", "mark"])
         return kept.append_column("n_ids", [[o[0] for o in out]]).append_column("ids", [[o[1] for o in out]])
 
@@ -221,7 +215,7 @@ def _reassemble(finish: Finish) -> Callable[[pa.Table, pa.Table], pa.Table]:
                 raise RuntimeError("the documents changed between two reads; store them as a table first")
             ends = np.concatenate(([0], np.cumsum(n_ids[own])))
             offsets = ends[np.concatenate(([0], np.cumsum(counts)))]
-            out.append(finish(rows, gather(ids, first[own], n_ids[own]), offsets))
+            out.append(finish(rows, textops.gather(ids, first[own], n_ids[own]), offsets))
         return pa.concat_tables(out)
 
     return run
