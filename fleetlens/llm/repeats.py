@@ -334,3 +334,18 @@ def repeats_job(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document of ``folder`` once repeated passages are removed."""
     rest = remove_repeats(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), digest=True)
     return rest.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.col("rest_sha256").alias("kept_sha256"))
+
+
+def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with their repeated passages cut out, and without those of which nothing is left.
+
+    Bytes of a character that a cut has split are dropped with it. A column
+    ``n_chars`` is brought up to date; all others stay as they are.
+    """
+    rest = remove_repeats(docs, id_col, text_col).where("n_removed = 0 OR n_removed < n_bytes")
+    text = F.when(F.col("n_bytes") == 0, F.lit("")).otherwise(F.expr("try_validate_utf8(CAST(rest AS STRING))"))
+    text = F.coalesce(text, F.replace(F.expr("make_valid_utf8(CAST(rest AS STRING))"), F.lit("�"), F.lit("")))
+    rest = rest.select("row.*", text.alias(text_col))
+    if "n_chars" in docs.columns:
+        rest = rest.withColumn("n_chars", F.char_length(text_col).cast(docs.schema["n_chars"].dataType))
+    return rest.select(*docs.columns)
