@@ -114,7 +114,8 @@ def pack(numbers: np.ndarray) -> bytes:
     return zstandard.compress(planes.tobytes(), 1)
 
 
-def unpack(packed: bytes) -> np.ndarray:
+def unpack(packed: bytes | pa.Buffer) -> np.ndarray:
+    """The numbers that :func:`pack` was given."""
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 

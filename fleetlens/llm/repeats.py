@@ -23,52 +23,61 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.llm import textops
+from fleetlens.llm.bpe import pack, unpack
 from fleetlens.llm.graph import whole_groups
 from fleetlens.session import materialize, run_folder
 
 LEAST_BYTES = 100
 GRAM = 32
+SLICE_BYTES = 1 << 20
 _REACH = LEAST_BYTES - GRAM
 # Bytes of surroundings in one suffix array; a single anchor's occurrences always stay together.
 ARRAY_BYTES = 1 << 20
 # Masks of the bytes past the first 0 to 8 of a big-endian word.
 _LAST_BYTES = np.array([(1 << 8 * (8 - k)) - 1 for k in range(9)], np.uint64)
+_BYTE_STEPS = np.array([1 << 8 * k for k in range(1, 8)], np.uint64)
 _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
-def suffix_order(text: np.ndarray, ends: np.ndarray, depth: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
-    """All suffixes in order of their first ``depth`` bytes, and the ranks of the next 8, 16, 32 ... bytes at each position.
+def window_keys(text: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the next ``size`` bytes at each position; zeros follow the end."""
+    padded = np.concatenate((text, np.zeros(size + 8, np.uint8)))
+    key = np.ndarray(len(text) + size, "<u8", padded, strides=(1,)).astype(np.uint64)
+    if size < 8:
+        return key[: len(text)] & np.uint64((1 << 8 * size) - 1)
+    width = 8
+    while width < size:
+        step = min(width, size - width)
+        key = key[:-step] * _FACTORS[0] ^ (key[step:] + _FACTORS[2])
+        key = (key ^ (key >> np.uint64(32))) * _FACTORS[1]
+        width += step
+    return key[: len(text)]
 
-    ``ends`` gives for each position where its piece of text ends; a suffix ends there too.
+
+def suffix_array(text: np.ndarray, at: np.ndarray, ends: np.ndarray, least: int, depth: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes that start at ``at`` in an order that keeps those with a common prefix together, and those prefixes' lengths.
+
+    Only prefixes of ``least`` bytes or more count, so the first ``least``
+    bytes are ordered by their hash, and the rest up to ``depth`` byte by byte.
+    The length for a suffix is what it shares with the one before it, or 0.
     """
-    n = len(text)
-    padded = np.concatenate((text, np.zeros(8, np.uint8)))
-    left = ends - np.arange(n)
-    block = np.ndarray(n, ">u8", padded, strides=(1,)) & ~_LAST_BYTES[np.minimum(left, 8)]
-    _, rank = np.unique(block, return_inverse=True)
-    ranks, size = {8: rank + 1}, 8
-    while size < depth:
-        inside = np.flatnonzero(left > size)
-        after = np.zeros(n, np.int64)
-        after[inside] = ranks[size][inside + size]
-        _, rank = np.unique(ranks[size] * (n + 1) + after, return_inverse=True)
-        size *= 2
-        ranks[size] = rank + 1
-    return np.argsort(rank, kind="stable"), ranks
-
-
-def common_prefixes(text: np.ndarray, order: np.ndarray, ends: np.ndarray, ranks: dict[int, np.ndarray]) -> np.ndarray:
-    """Length of the common prefix of each suffix in ``order`` and the one before it; 0 for the first."""
-    a, b = order[:-1], order[1:]
-    length, most = np.zeros(len(a), np.int64), np.minimum(ends[a] - a, ends[b] - b)
-    last = len(text) - 1
-    for size in sorted(ranks, reverse=True):
-        rank = ranks[size]
-        same = (length < most) & (rank[np.minimum(a + length, last)] == rank[np.minimum(b + length, last)])
-        length = np.minimum(length + size * same, most)
-    for _ in range(7):
-        length += (length < most) & (text[np.minimum(a + length, last)] == text[np.minimum(b + length, last)])
-    return np.concatenate(([0], length))
+    padded = np.concatenate((text, np.zeros(depth + 8, np.uint8)))
+    words = np.ndarray(len(text) + depth, ">u8", padded, strides=(1,))
+    left = ends - at - least
+    blocks = [words[at + least + k] & ~_LAST_BYTES[np.clip(left - k, 0, 8)] for k in range(0, max(depth - least, 1), 8)]
+    order = np.lexsort((*reversed(blocks), keys))
+    same = keys[order[1:]] == keys[order[:-1]]
+    length, open_ = np.where(same, least, 0), same
+    for block in blocks:
+        differ = block[order[1:]] ^ block[order[:-1]]
+        equal = np.full(len(differ), 8)
+        some = np.flatnonzero(differ)
+        # The highest bit that differs tells how many whole bytes are equal.
+        equal[some] = 7 - np.searchsorted(_BYTE_STEPS, differ[some], side="right")
+        length = length + np.where(open_, equal, 0)
+        open_ = open_ & (equal == 8)
+    most = np.minimum(left[order[1:]], left[order[:-1]]) + least
+    return at[order], np.concatenate(([0], np.minimum(length, most)))
 
 
 def maximal_repeats(text: np.ndarray, ends: np.ndarray, least: int, depth: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -76,16 +85,27 @@ def maximal_repeats(text: np.ndarray, ends: np.ndarray, least: int, depth: int)
 
     Texts are pieces of at most ``depth`` bytes; ``ends`` gives each position's end of piece.
     """
-    if not len(text):
+    at = np.flatnonzero(ends - np.arange(len(text)) >= least)
+    if not len(at):
         return
-    order, ranks = suffix_order(text, ends, depth)
-    order = order[ends[order] - order >= least]
-    if not len(order):
-        return
-    prefix = common_prefixes(text, order, ends, ranks)
+    keys = window_keys(text, least)[at]
+    twice = textops.found_twice(keys)
+    at, keys = at[twice], keys[twice]
     # What stands to the left; the start of a piece differs from everything.
-    left = np.where(np.concatenate(([True], ends[1:] != ends[:-1])), 256 + np.arange(len(text)), np.roll(text, 1).astype(np.int64))
-    left = left[order]
+    before = np.where((at == 0) | (ends[at - 1] != ends[at]), 256 + at, text[at - 1].astype(np.int64))
+    # Where all occurrences continue alike to the left, the repeat starts further left, and so do all longer ones.
+    order = np.argsort(keys)
+    new = np.concatenate(([True], keys[order[1:]] != keys[order[:-1]]))[: len(order)]
+    group = np.cumsum(new) - 1
+    diverse = np.zeros(len(at), bool)
+    if len(at):
+        odd = np.bincount(group, before[order] != before[order[new]][group]) > 0
+        diverse[order] = odd[group]
+    at, keys, before = at[diverse], keys[diverse], before[diverse]
+    if not len(at):
+        return
+    order, prefix = suffix_array(text, at, ends[at], least, depth, keys)
+    left = before[np.searchsorted(at, order)]
     changes = np.concatenate(([0], np.cumsum(left[1:] != left[:-1])))
     deep = np.flatnonzero(prefix >= least)
     if not len(deep):
@@ -162,7 +182,7 @@ def _deal(parts: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in textops.slices(batch, "text"):
+            for rows in textops.slices(batch, "text", SLICE_BYTES):
                 data, offsets = textops.column_bytes(rows["text"])
                 owner, at, gram, around = anchors(data, offsets)
                 ids, keys = rows["id"].to_numpy(), rows["key"].to_numpy()
@@ -173,8 +193,8 @@ def _deal(parts: int):
                 for part, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
                     if b > a:
                         some, own = np.unique(owner[a:b], return_inverse=True)
-                        out.append((part, gram[a:b].tobytes(), around[a:b].tobytes(), at[a:b].astype("<u4").tobytes(),
-                                    own.astype("<u4").tobytes(), np.stack((ids[some], keys[some])).tobytes()))
+                        out.append((part, gram[a:b].tobytes(), around[a:b].tobytes(), pack(at[a:b]),
+                                    pack(own), np.stack((ids[some], keys[some])).tobytes()))
                 if out:
                     kinds = (pa.int32(), *[pa.binary()] * 5)
                     yield pa.RecordBatch.from_arrays(
@@ -190,10 +210,10 @@ _FOUND = "id long, `key` long, at long, gram long, dup boolean"
 def _classes(table: pa.Table) -> pa.Table:
     """Of one range of anchors: those whose surroundings stand earlier too, and the first of each kind to look at closer."""
     gram, around = (np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table[c]]) for c in ("gram", "around"))
-    at = np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in table["at"]]).astype(np.int64)
+    at = np.concatenate([unpack(x.as_buffer()) for x in table["at"]])
     docs = []
     for own, listed in zip(table["own"], table["docs"]):
-        docs.append(np.frombuffer(listed.as_buffer(), np.int64).reshape(2, -1)[:, np.frombuffer(own.as_buffer(), "<u4")])
+        docs.append(np.frombuffer(listed.as_buffer(), np.int64).reshape(2, -1)[:, unpack(own.as_buffer())])
     ids, keys = np.concatenate(docs, 1)
     # Most anchors occur once and need no full sort.
     several = textops.found_twice(gram)
@@ -315,7 +335,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = materialize(dealt.groupBy("part").applyInArrow(_classes, _FOUND), f"{folder}/anchors")
 
     closer = found.where("NOT dup").groupBy("id", "key").agg(F.collect_list(F.struct("at", "gram")).alias("found"))
-    around = source.select("id", "key", "text").join(closer, ["id", "key"]).select("id", "key", "text", "found")
+    # Both joins take the texts with the same columns and in the same partitions, so they are shuffled once.
+    texts = source.select("id", "key", "text", "row").repartition("id", "key")
+    around = texts.join(closer.hint("shuffle_merge"), ["id", "key"])
     around = around.mapInArrow(_cut_out, "gram long, id long, `key` long, first long, around binary")
     around = around.repartition("gram").sortWithinPartitions("gram")
     spans = around.mapInArrow(_spans, "id long, `key` long, start long, end long")
@@ -323,11 +345,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # All of the surroundings of an anchor with an earlier like are repeated, where they are long enough.
     alike = found.where("dup").select("id", "key", F.expr(f"greatest(at - {_REACH}, 0)").alias("start"), F.expr(f"at + {LEAST_BYTES}").alias("end"))
     spans = spans.unionByName(alike).groupBy("id", "key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    spans = materialize(spans, f"{folder}/spans")
     names = ["row", "n_bytes", "n_removed", "n_spans", "rest_sha256" if digest else "rest"]
     kinds = {"rest_sha256": T.StringType(), "rest": T.BinaryType(), "row": source.schema["row"].dataType}
     schema = T.StructType([T.StructField(c, kinds.get(c, T.LongType())) for c in names])
-    return source.join(spans, ["id", "key"], "left").select("row", "text", "spans").mapInArrow(_keep_rest(names), schema)
+    return texts.join(spans.hint("shuffle_merge"), ["id", "key"], "left").mapInArrow(_keep_rest(names), schema)
 
 
 def repeats_job(spark: SparkSession, folder: str) -> DataFrame:
