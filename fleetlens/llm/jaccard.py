@@ -16,6 +16,7 @@ work close to linear.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import textops
+from fleetlens.llm.bpe import pack, unpack
 from fleetlens.llm.graph import components
 from fleetlens.session import materialize, run_folder
 
@@ -53,13 +55,18 @@ def _key(shingles: np.ndarray) -> int:
 
 
 def _describe(text_col: str, id_col: str):
-    """One row for each document with its size, key and smallest hashes, and rows of locally repeated shingles."""
+    """Each document's set size, key and smallest hashes; for each slice the shingles repeated in it and the distinct texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, sets in _sets(batch, text_col):
                 keys = [_key(s) if len(s) else None for s in sets]
                 distinct = {k: s for k, s in zip(keys, sets) if k is not None}
+                first = {k: i for i, k in reversed(list(enumerate(keys))) if k is not None}
+                # A text stays with its key, but only once in a slice; all other rows are spread by number.
+                stays = np.array([first.get(k) == i for i, k in enumerate(keys)], bool)
+                home = [k if s else i for i, (k, s) in enumerate(zip(keys, stays.tolist()))]
+                texts = rows.column(text_col).take(pa.array(np.arange(len(sets)), mask=~stays))
                 every = np.concatenate([*distinct.values(), np.empty(0, np.uint64)])
                 shingles, times = np.unique(every, return_counts=True)
                 often = times > 1
@@ -67,8 +74,8 @@ def _describe(text_col: str, id_col: str):
                 smallest = [s[:PIVOT_HASHES].view(np.int64).tolist() for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(id_col), pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.int64()),
-                     pa.array(smallest, pa.list_(pa.int64())), pa.array(common, pa.binary())],
-                    names=["id", "size", "key", "smallest", "common"],
+                     pa.array(smallest, pa.list_(pa.int64())), pa.array(common, pa.binary()), pa.array(home, pa.int64()), texts],
+                    names=["id", "size", "key", "smallest", "common", "home", "text"],
                 )
 
     return run
@@ -86,60 +93,61 @@ def prefix_length(size: int) -> int:
     return size - -(-PERCENT * size // 100) + 1
 
 
-def _index(text_col: str, often: Broadcast, parts: int):
-    """Prefix elements of each group in a slice, packed by ranges of the element, and the groups' members."""
+def _index(often: Broadcast, parts: int):
+    """Prefix elements of each document in a slice, packed by ranges of the element."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, ranks = often.value
         for batch in batches:
-            for _, sets in _sets(batch, text_col):
-                groups: dict[int, np.ndarray] = {}
-                members = set()
-                for shingles in sets:
-                    if not len(shingles):
-                        continue
+            for rows, sets in _sets(batch, "text"):
+                prefixes, owners = [], []
+                for shingles, key, component in zip(sets, rows["key"].to_pylist(), rows["component"].to_pylist()):
                     order = shingles
                     if len(common):
                         at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
                         rank = np.where(common[at] == shingles, ranks[at], 0)
                         order = shingles[np.argsort(rank, kind="stable")]
-                    prefix = order[: prefix_length(len(shingles))]
-                    group = _key(np.append(prefix, np.uint64(len(shingles))))
-                    groups[group] = prefix
-                    members.add((group, _key(shingles), len(shingles)))
-                if not members:
-                    continue
-                owners = np.repeat(np.fromiter(groups, np.int64, len(groups)), [len(p) for p in groups.values()])
-                elements = np.concatenate(list(groups.values()))
+                    prefixes.append(order[: prefix_length(len(shingles))])
+                    group = _key(np.append(prefixes[-1], np.uint64(len(shingles))))
+                    owners.append((group, key, component, len(shingles)))
+                number = np.repeat(np.arange(len(owners)), [len(p) for p in prefixes])
+                elements = np.concatenate([*prefixes, np.empty(0, np.uint64)])
                 by = np.argsort(elements)
-                elements, owners = elements[by], owners[by]
+                elements, number, listed = elements[by], number[by], np.array(owners, np.int64).reshape(-1, 4)
                 edges = np.append(np.searchsorted(elements, [(k << 64) // parts for k in range(parts)]), len(elements))
-                packed = [(k, elements[a:b].tobytes(), owners[a:b].tobytes()) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
-                packed.append((-1, np.array(sorted(members), np.int64).tobytes(), None))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*packed), (pa.int32(), pa.binary(), pa.binary()))], names=["part", "elements", "owners"]
-                )
+                packed = []
+                for part, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+                    if b > a:
+                        some, own = np.unique(number[a:b], return_inverse=True)
+                        packed.append((part, elements[a:b].tobytes(), pack(own), listed[some].tobytes()))
+                if packed:
+                    kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(zip(*packed), kinds)], names=["part", "elements", "own", "owners"]
+                    )
 
     return run
 
 
+_LIVE = "element long, `group` long, key long, component long, size long"
+
+
 def _shared(table: pa.Table) -> pa.Table:
-    """Of one range of elements, those that occur in the prefixes of two or more groups."""
+    """Of one range of elements, those in the prefixes of documents from two or more components, with these documents."""
     elements = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["elements"]])
-    owners = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["owners"]])
+    owners = np.concatenate([
+        np.frombuffer(listed.as_buffer(), np.int64).reshape(-1, 4)[unpack(own.as_buffer())]
+        for own, listed in zip(table["own"], table["owners"])
+    ])
+    several = textops.found_twice(elements.view(np.uint64))
+    elements, owners = elements[several], owners[several]
     order = np.argsort(elements)
     elements, owners = elements[order], owners[order]
-    next_same = np.concatenate((elements[1:] == elements[:-1], [False]))
-    several = next_same | np.concatenate(([False], next_same[:-1]))
-    pairs = np.unique(np.stack((elements[several], owners[several]), 1), axis=0)
-    return pa.table({"element": pairs[:, 0], "group": pairs[:, 1]})
-
-
-def _unpack_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for packed in batch["elements"]:
-            rows = np.frombuffer(packed.as_buffer(), np.int64).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([pa.array(rows[:, k]) for k in range(3)], names=["group", "key", "size"])
+    new = np.concatenate(([True], elements[1:] != elements[:-1]))[: len(elements)]
+    group = np.cumsum(new) - 1
+    mixed = np.bincount(group, owners[:, 2] != owners[new][group, 2]) > 0 if len(elements) else np.empty(0, bool)
+    keep = mixed[group]
+    return pa.table([pa.array(c) for c in (elements[keep], *owners[keep].T)], names=["element", "group", "key", "component", "size"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,21 +172,26 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([rows["a"], rows["b"]], names=["a", "b"])
 
 
-def _links(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     """The pairs of keys (a, b) whose documents are similar, checked on whole texts."""
-    folder = run_folder(pairs.sparkSession, "jaccard-pairs")
     pairs = materialize(pairs, f"{folder}/pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(firsts, "key")
-    # Stored, so that its size is known: while small it is sent to the documents, and else they are joined by a shuffle.
-    wanted = materialize(wanted, f"{folder}/wanted")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id")
-    texts = materialize(texts.select("key", "text").dropDuplicates(["key"]), f"{folder}/texts")
-    full = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-    full = full.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), f"{folder}/wanted")
+    found = materialize(texts.join(wanted, "key").dropDuplicates(["key"]), f"{folder}/texts")
+    full = pairs.join(found.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
+    full = full.join(found.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
     checked = full.sortWithinPartitions("b").select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long")
     return materialize(checked, f"{folder}/links")
 
 
+def _in_buckets(described: DataFrame, path: str) -> DataFrame:
+    """Store rows in buckets by ``home``, so that every later join on a text's key reads it without a shuffle."""
+    spark = described.sparkSession
+    buckets, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"described_{uuid.uuid4().hex}"
+    writer = described.repartition(buckets, "home").write.bucketBy(buckets, "home").format("parquet")
+    writer.option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def _fits(one: str, other: str) -> str:
     return f"100 * least({one}, {other}) >= {PERCENT} * greatest({one}, {other})"
 
@@ -190,24 +203,24 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     in lower case, have a Jaccard similarity of 0.75 or more. A text with fewer
     words is one shingle. A null text, or one without words, has an empty set and links with nothing; so does a
     row with a null id. ``component_id`` is the smallest id reachable over links. Rows with equal ids should
-    have equal texts. Other columns are left out. ``docs`` is read four times and should be a stored table.
+    have equal texts. Other columns are left out. ``docs`` is read once.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "jaccard")
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = docs.schema[id_col].dataType.simpleString()
     described = source.mapInArrow(
-        _describe("text", "id"), f"id {docs.schema[id_col].dataType.simpleString()}, size long, key long, smallest array<long>, common binary"
+        _describe("text", "id"), f"id {kind}, size long, key long, smallest array<long>, common binary, home long, text string"
     )
-    described = materialize(described, f"{folder}/documents")
-    firsts = described.where("key IS NOT NULL AND id IS NOT NULL").groupBy("key").agg(F.min("id").alias("id"), F.first("size").alias("size"))
-    firsts = materialize(firsts, f"{folder}/firsts")
+    described = _in_buckets(described, f"{folder}/documents")
+    texts = described.where("text IS NOT NULL").select(F.col("home").alias("key"), "text")
 
     # First round: the smallest key among those that share one of a document's smallest hashes.
     seeds = described.where("key IS NOT NULL").select("key", "size", F.explode("smallest").alias("hash")).distinct()
     pivots = seeds.groupBy("hash").agg(F.min(F.struct("key", "size")).alias("pivot"))
     pairs = seeds.join(pivots, "hash").where(f"key <> pivot.key AND {_fits('size', 'pivot.size')}")
     pairs = pairs.select(F.col("key").alias("a"), F.col("pivot.key").alias("b")).distinct()
-    links = _links(pairs, firsts.drop("size"), docs, id_col, text_col)
+    links = _links(pairs, texts, f"{folder}/first")
     near = materialize(components(links), f"{folder}/near")
 
     # Second round: prefix elements that join groups which are not connected yet.
@@ -219,36 +232,29 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ranks = np.log2(np.maximum(times[order], 1)).astype(np.int8) + 1
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     often = spark.sparkContext.broadcast((shingles[order], ranks))
-    index = source.select("text").mapInArrow(_index("text", often, parts), "part int, elements binary, owners binary")
-    index = materialize(index, f"{folder}/index")
-    shared = index.where("part >= 0").groupBy("part").applyInArrow(_shared, "element long, `group` long")
-    members = index.where("part < 0").select("elements").mapInArrow(_unpack_members, "`group` long, key long, size long").distinct()
-    members = members.join(near.withColumnRenamed("node", "key"), "key", "left")
-    members = materialize(members.withColumn("component", F.coalesce("component", "key")), f"{folder}/members")
-
-    groups = members.groupBy("group", "component").agg(F.first("size").alias("size"))
-    met = materialize(shared.join(groups, "group"), f"{folder}/met")
-    # Most elements are shared only inside one component. Elsewhere, the largest component of an
-    # element is paired with the others, and they with each other, but never with itself.
+    known = texts.join(near.withColumnRenamed("node", "key"), "key", "left")
+    known = known.select("key", "text", F.coalesce("component", "key").alias("component"))
+    index = known.mapInArrow(_index(often, parts), "part int, elements binary, own binary, owners binary")
+    live = materialize(index.groupBy("part").applyInArrow(_shared, _LIVE).distinct(), f"{folder}/live")
+    # Documents with identical prefixes and size are one group. The largest component of an element is
+    # paired with the others, and they with each other, but never with itself.
+    met = live.select("element", "group", "component", "size").distinct()
     tops = met.groupBy("element", "component").agg(F.count("*").alias("n")).groupBy("element")
-    tops = tops.agg(F.max_by("component", F.struct("n", "component")).alias("top"), F.count("*").alias("several")).where("several > 1")
-    live = met.join(tops.drop("several"), "element")
-    rest = live.where("component <> top").select(*[F.col(c).alias(f"{c}_1") for c in ("element", "group", "component", "size")])
-    pairs = rest.join(live, (F.col("element_1") == F.col("element")) & (F.col("component_1") != F.col("component")))
+    tops = tops.agg(F.max_by("component", F.struct("n", "component")).alias("top"))
+    met = met.join(tops, "element")
+    rest = met.where("component <> top").select(*[F.col(c).alias(f"{c}_1") for c in ("element", "group", "component", "size")])
+    pairs = rest.join(met, (F.col("element_1") == F.col("element")) & (F.col("component_1") != F.col("component")))
     pairs = pairs.where(f"(component = top OR component_1 < component) AND {_fits('size_1', 'size')}")
     pairs = pairs.select("group_1", "component_1", "group", "component").distinct()
-    inside = groups.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").join(groups, "group")
-    inside = inside.select("group", "component").join(
-        inside.select("group", F.col("component").alias("component_1")), "group"
-    ).where("component_1 < component")
-    pairs = pairs.unionByName(inside.withColumn("group_1", F.col("group")))
-    one = members.select(F.col("group").alias("group_1"), F.col("component").alias("component_1"), F.col("key").alias("a"))
-    other = members.select("group", "component", F.col("key").alias("b"))
-    pairs = pairs.join(one, ["group_1", "component_1"]).join(other, ["group", "component"]).select("a", "b").distinct()
-    links = links.unionByName(_links(pairs, firsts.drop("size"), docs, id_col, text_col))
+    members = live.select("group", "component", "key").distinct()
+    one = members.select(*[F.col(c).alias(f"{c}_1") for c in members.columns])
+    pairs = pairs.join(one, ["group_1", "component_1"]).join(members, ["group", "component"])
+    pairs = pairs.select(F.col("key_1").alias("a"), F.col("key").alias("b")).distinct()
+    links = links.unionByName(_links(pairs, texts, f"{folder}/second"))
 
     # Components of keys, named by the smallest document id in them.
-    ids = firsts.select("key", "id").join(components(links).withColumnRenamed("node", "key"), "key", "left")
+    firsts = described.where("key IS NOT NULL AND id IS NOT NULL").groupBy("key").agg(F.min("id").alias("id"))
+    ids = firsts.join(components(links).withColumnRenamed("node", "key"), "key", "left")
     ids = ids.withColumn("component", F.coalesce("component", "key"))
     names = ids.groupBy("component").agg(F.min("id").alias("component_id"))
     ids = ids.join(names, "component").select("key", "component_id")
