@@ -40,6 +40,24 @@ def _text_is_not_a_number(value: Column, name: str, raw: Column) -> Column:
     return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(value)
 
 
+# A full date and time, with or without seconds, fraction and offset.
+_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
+
+
+def parse_timestamp(text: Column) -> Column:
+    """An ISO-8601 date and time, in UTC unless it has an offset; null for anything else.
+
+    Spark's own reader also takes numbers, and times without a date as times
+    of the current day. One such value would move a stream's watermark for good.
+    """
+    has_offset = text.rlike("(Z|[+-]\\d{2}:\\d{2})$")
+    in_utc = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
+    # The cast wants seconds; texts without them are rare, and get theirs only when it fails.
+    with_seconds = F.regexp_replace(in_utc, r"([T ]\d{2}:\d{2})(Z|[+-])", "$1:00$2")
+    value = F.coalesce(in_utc.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
+    return F.when(text.rlike(_DATE_TIME), value)
+
+
 def decode_messages(
     messages: DataFrame,
     schema: T.StructType = RAW_PING,
@@ -56,13 +74,17 @@ def decode_messages(
     exactly once and filters run on plain columns.
     """
     raw = "_raw_value"
-    parsed = F.array(decode_json(value_col, schema))
+    times = [f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)]
+    as_sent = T.StructType([T.StructField(f.name, T.StringType()) if f.name in times else f for f in schema.fields])
+    parsed = F.array(decode_json(value_col, as_sent))
     flat = messages.select(*keep, F.col(value_col).cast("string").alias(raw), F.inline(parsed))
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.DoubleType):
             c = _text_is_not_a_number(c, f.name, F.col(raw)).alias(f.name)
+        if f.name in times:
+            c = parse_timestamp(c).alias(f.name)
         cols.append(c)
     return flat.select(*keep, *cols)
 

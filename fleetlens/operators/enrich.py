@@ -44,74 +44,38 @@ def _step(step_seconds: int):
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(step_seconds))
 
 
+def _pair(pings: DataFrame, step_seconds: int, watermark: str | None = None) -> DataFrame:
+    # The key is a ping's own time on one side and the time one step later on the other.
+    cur = pings.select(*RAW_FIELDS, F.col("timestamp").alias("k"))
+    prev = pings.select(
+        *[F.col(c).alias(PREFIX + c) for c in RAW_FIELDS], (F.col("timestamp") + _step(step_seconds)).alias(PREFIX + "k")
+    )
+    if watermark:
+        cur, prev = cur.withWatermark("k", watermark), prev.withWatermark(PREFIX + "k", watermark)
+    same = (F.col("vehicle_id") == F.col(PREFIX + "vehicle_id")) & (F.col("k") == F.col(PREFIX + "k"))
+    return cur.join(prev, same, "inner").drop("k", PREFIX + "k")
+
+
 def pair_with_previous(pings: DataFrame, step_seconds: int = 1) -> DataFrame:
     """Join each ping with every ping of the same vehicle exactly ``step_seconds`` earlier.
 
-    Output: the later ping's four fields, then the earlier one's with prefix ``p_``.
-
-    Batch input is keyed twice per ping, at its own time ``t`` and at ``t +
-    step``, hash-partitioned once on ``(vehicle_id, key)`` and joined with
-    itself. Both sides are the same plan, so Spark shuffles it once and reuses
-    the exchange: the input is scanned and decoded once, and a busy vehicle
-    spreads over partitions by time. A stream keeps the plain self-join on the event-time column,
-    which its watermark needs in order to evict join state.
+    Output: the later ping's four fields, then the earlier one's with prefix
+    ``p_``. Only pairs ever meet in the join: pings that repeat one timestamp,
+    as from a device whose clock is stuck, are not compared with each other.
+    The input is read once for each side, so pings that are costly to decode should be stored first.
     """
-    if pings.isStreaming:
-        return _pair_stream(pings, step_seconds)
-    keys = F.explode(F.array(F.col("timestamp"), F.col("timestamp") + _step(step_seconds))).alias("k")
-    keyed = pings.select(*RAW_FIELDS, keys).repartition("vehicle_id", "k")
-    # Both sides grow with the input, so this is a shuffle sort-merge join, never a broadcast.
-    prev = keyed.select(*[F.col(c).alias(PREFIX + c) for c in keyed.columns]).hint("merge")
-    # Under one key the only rows with different times are pings at k and pings at k - step,
-    # so "left is later" picks exactly the (ping, predecessor) pairs. The condition spans both
-    # sides, so no per-side filter splits the shared exchange.
-    joined = keyed.join(
-        prev,
-        (F.col("vehicle_id") == F.col(PREFIX + "vehicle_id"))
-        & (F.col("k") == F.col(PREFIX + "k"))
-        & (F.col("timestamp") > F.col(PREFIX + "timestamp")),
-        "inner",
-    )
-    return joined.select(*RAW_FIELDS, *[PREFIX + c for c in RAW_FIELDS])
-
-
-def _pair_stream(pings: DataFrame, step_seconds: int) -> DataFrame:
-    # A stream whose caller declared the watermark on ``timestamp``: a plain
-    # self-join on the event-time column, whose watermark evicts join state.
-    cur = pings.select(*RAW_FIELDS)
-    prev = pings.select(*[F.col(c).alias(PREFIX + c) for c in RAW_FIELDS])
-    cond = (F.col("vehicle_id") == F.col(PREFIX + "vehicle_id")) & (
-        F.col("timestamp") == F.col(PREFIX + "timestamp") + _step(step_seconds)
-    )
-    return cur.join(prev, cond, "inner")
+    return _pair(pings, step_seconds)
 
 
 def pair_stream(pings: DataFrame, step_seconds: int = 1, delay_seconds: int = 10) -> DataFrame:
     """Pair a stream of valid pings under an event-time watermark ``delay_seconds`` behind the newest ping.
 
-    Same keying as the batch pairing: each ping at ``t`` and at ``t + step``,
-    joined with itself on ``(vehicle_id, key)``, so each micro-batch decodes
-    its input once. The watermark is declared on the key, with the delay
-    lengthened by one step: the newest key is the newest ping plus one step,
-    so the watermark still trails the newest ping by ``delay_seconds``. A ping
-    behind the watermark is dropped, and join state is evicted by key as the
-    watermark passes it. ``pings`` must not carry a watermark already.
+    The watermark is declared on the join key, so join state is dropped by key
+    as the watermark passes it. A ping has one row of state on each side. The newest key of the earlier side is the
+    newest ping plus one step, and Spark goes by the side that lags, so the watermark trails the newest ping by
+    ``delay_seconds``. ``pings`` must not carry a watermark already.
     """
-    keys = F.explode(F.array(F.col("timestamp"), F.col("timestamp") + _step(step_seconds))).alias("k")
-    keyed = (
-        pings.select(*RAW_FIELDS, keys)
-        .withWatermark("k", f"{delay_seconds + step_seconds} seconds")
-        .repartition("vehicle_id", "k")
-    )
-    prev = keyed.select(*[F.col(c).alias(PREFIX + c) for c in keyed.columns])
-    joined = keyed.join(
-        prev,
-        (F.col("vehicle_id") == F.col(PREFIX + "vehicle_id"))
-        & (F.col("k") == F.col(PREFIX + "k"))
-        & (F.col("timestamp") > F.col(PREFIX + "timestamp")),
-        "inner",
-    )
-    return joined.select(*RAW_FIELDS, *[PREFIX + c for c in RAW_FIELDS])
+    return _pair(pings, step_seconds, f"{delay_seconds} seconds")
 
 
 def enrich_pairs(pairs: DataFrame, step_seconds: int = 1) -> DataFrame:

@@ -1,6 +1,6 @@
 """Fleet metrics over enriched pings.
 
-Every metric here is a hash aggregation with a map-side partial step, so a
+Every metric here is an aggregation with a map-side partial step, so a
 vehicle or a minute that holds a large share of all rows is combined on every
 executor before the shuffle and never gathered into one task. Top-1 choices
 (fastest vehicle, latest position) are ``min``/``max`` over a struct whose
@@ -65,10 +65,11 @@ def fastest_vehicle(enriched: DataFrame, grain: str = "minute", speed: str = "sp
 
     Columns: ``bucket, bucket_key, vehicle_id, max_speed``.
     """
-    lead = (
-        enriched.groupBy(time_bucket("timestamp", grain).alias("bucket"))
-        .agg(F.min(leader_key(speed)).alias("lead"))
-    )
+    rows = enriched.select(time_bucket("timestamp", grain).alias("bucket"), "vehicle_id", F.col(speed).alias("speed"))
+    if not enriched.isStreaming:
+        # Each vehicle's peak first, by hashing: choosing the leader sorts its input, which is then far smaller.
+        rows = rows.groupBy("bucket", "vehicle_id").agg(F.max("speed").alias("speed"))
+    lead = rows.groupBy("bucket").agg(F.min(leader_key()).alias("lead"))
     return lead.select(
         "bucket",
         bucket_key("bucket").alias("bucket_key"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.codec import decode_enriched, decode_raw
 from fleetlens.functions.timeutil import parse_bucket_key, utc_date
 from fleetlens.operators import metrics, proximity, quality
-from fleetlens.operators.enrich import pair_with_previous
+from fleetlens.operators.enrich import enrich_pings, pair_with_previous
 from fleetlens.plans import pipelines
 from fleetlens.schemas import ENRICHED_FIELDS, RAW_FIELDS
 from fleetlens.session import materialize, run_folder
@@ -42,6 +42,11 @@ def _pings(spark: SparkSession, folder: str, keep=()) -> DataFrame:
     return pipelines.pings_from_messages(_messages(spark, folder, "ping_messages"), keep=keep)
 
 
+def _enriched_from_raw(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Enriched pings from the raw topic. Pairing reads its pings twice, so they are decoded once and kept as a table."""
+    return enrich_pings(materialize(_pings(spark, folder), f"{run_folder(spark, job)}/pings"))
+
+
 def _locations(spark: SparkSession, folder: str) -> DataFrame:
     return read_locations(spark, f"{folder}/locations.parquet")
 
@@ -138,19 +143,19 @@ def decode_raw_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
     """Batch enricher: the whole landed raw topic into the lake."""
-    enriched = pipelines.enriched_from_messages(_messages(spark, folder, "ping_messages"))
+    enriched = _enriched_from_raw(spark, folder, "enrich-backfill")
     return write_lake(enriched, f"{run_folder(spark, 'enrich-backfill')}/lake")
 
 
 def raw_total_distance_job(spark: SparkSession, folder: str) -> DataFrame:
     """Total distance per vehicle straight from the raw topic."""
-    enriched = pipelines.enriched_from_messages(_messages(spark, folder, "ping_messages"))
+    enriched = _enriched_from_raw(spark, folder, "raw-total-distance")
     return metrics.total_distance(enriched)
 
 
 def ping_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid ping with each ping of its vehicle exactly one second earlier."""
-    return pair_with_previous(_pings(spark, folder))
+    return pair_with_previous(materialize(_pings(spark, folder), f"{run_folder(spark, 'ping-pairs')}/pings"))
 
 
 def unpaired_pings_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,7 +195,7 @@ def publish_raw_pings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_enriched_job(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched pings from the raw topic as keyed JSON messages in an enriched-topic folder."""
-    enriched = pipelines.enriched_from_messages(_messages(spark, folder, "ping_messages"))
+    enriched = _enriched_from_raw(spark, folder, "publish-enriched")
     msgs = pipelines.enriched_messages(enriched)
     out = f"{run_folder(spark, 'enriched-topic')}/messages"
     write_messages(msgs, out)
@@ -259,7 +264,7 @@ def store_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
 def fleet_end_to_end_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole system in batch: raw topic -> lake -> all four store metrics."""
     root = run_folder(spark, "fleet-end-to-end")
-    enriched = pipelines.enriched_from_messages(_messages(spark, folder, "ping_messages"))
+    enriched = _enriched_from_raw(spark, folder, "fleet-end-to-end")
     lake = write_lake(enriched, f"{root}/lake")
     store = KeyedStore(spark, f"{root}/store")
     store.write_batch(pipelines.store_records(lake, _locations(spark, folder)), writer="metrics", batch_id=0)

@@ -16,25 +16,19 @@ from fleetlens.schemas import LANDED_MESSAGE, LOCATION
 MESSAGE_COLUMNS = [f.name for f in LANDED_MESSAGE.fields]
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
+SCAN_PARTITIONS = "fleetlens.scanPartitions"
 
-    A landed topic written as a few large unsplittable files (one Parquet row
-    group each) scans in a few tasks, and JSON decoding would then run on a
-    few cores. Counting scan partitions only plans the scan; a landed topic of
-    many files is returned unchanged, so large inputs are never shuffled here.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
 
+def read_landed(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """A landed topic as a batch DataFrame.
 
-def read_landed(spark: SparkSession, path: str, balance: bool = True) -> DataFrame:
-    """A landed topic as a batch DataFrame, spread over the cluster when it scans in too few tasks."""
+    A topic of a few large files that can't be split is read by few tasks.
+    For such a topic, ``partitions`` (or the session's setting ``fleetlens.scanPartitions``) deals its
+    messages out to that many tasks before they are decoded. By default they stay where they are read.
+    """
     df = spark.read.schema(LANDED_MESSAGE).parquet(path)
-    return spread(df) if balance else df
+    partitions = partitions or int(spark.conf.get(SCAN_PARTITIONS, "0"))
+    return df.repartition(partitions) if partitions else df
 
 
 def stream_landed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -122,6 +122,14 @@ def test_decode_malformed_messages(spark):
     assert math.isnan(got[11].latitude) and got[11].longitude == float("-inf")
 
 
+def test_only_full_dates_and_times_are_timestamps(spark):
+    times = ['"12:30:00"', "1772409600", '"2026-03-02"', '"2026-13-02T01:57:07"', '"2026-03-02T01:57"', '"2026-03-02 01:57:07.5Z"']
+    values = [f'{{"vehicle_id": "A", "timestamp": {t}}}'.encode() for t in times]
+    got = decode_raw(_messages(spark, values)).orderBy("msg_offset").select(F.unix_millis("timestamp").alias("t")).collect()
+    minute = int(datetime(2026, 3, 2, 1, 57, tzinfo=timezone.utc).timestamp()) * 1000
+    assert [r.t for r in got] == [None, None, None, None, minute, minute + 7500]
+
+
 finite = st.floats(allow_nan=False, allow_infinity=False, width=64)
 coord = st.one_of(finite, st.just(float("nan")), st.just(float("inf")), st.just(float("-inf")))
 micros = st.integers(min_value=-2_000_000_000_000_000, max_value=4_000_000_000_000_000)

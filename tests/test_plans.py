@@ -47,15 +47,16 @@ def test_trailing_average_joins_on_vehicle_and_time_bucket(spark, sf001):
     assert "k_bucket" in plan
 
 
-def test_pairing_scans_and_shuffles_the_topic_once(spark, sf001):
+def test_repeated_timestamps_meet_only_their_predecessors(spark):
     from pyspark.sql import functions as F
 
-    df = pipelines.enriched_from_messages(read_landed(spark, os.path.join(sf001, "ping_messages.parquet")))
-    agg = df.agg(F.count("*"))
-    agg.collect()
-    final = agg._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in final
-    assert "SortMergeJoin" in final and "BroadcastHashJoin" not in final
+    from fleetlens.operators.enrich import pair_with_previous
+
+    # Made up: one device whose clock is stuck for 200,000 pings, then 3 pings a second later.
+    stuck = spark.range(200_000).select(F.lit("A").alias("vehicle_id"), F.lit(1.0).alias("latitude"), F.lit(2.0).alias("longitude"), F.timestamp_seconds(F.lit(100)).alias("timestamp"))
+    assert pair_with_previous(stuck).count() == 0
+    later = stuck.limit(3).withColumn("timestamp", F.timestamp_seconds(F.lit(101)))
+    assert pair_with_previous(stuck.limit(1000).unionByName(later)).count() == 3000
 
 
 def test_lake_reads_prune_event_dates(spark, sf001, scratch):

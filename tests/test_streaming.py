@@ -174,16 +174,15 @@ def test_results_do_not_depend_on_partitioning(spark, enriched_topic):
     assert outs[0] == outs[1] == outs[2]
 
 
-def test_stream_pairing_decodes_each_batch_once(spark, scratch):
+def test_stream_pairs_a_stuck_clock_in_linear_time(spark, scratch):
+    # Made up: one device that sends one timestamp 20,000 times, and twice a second later.
     topic = f"{scratch}/topic"
-    _land(spark, topic, 0, [_raw("a", 0), _raw("a", 1), _raw("b", 3)], scratch)
+    _land(spark, topic, 0, [_raw("a", 0)] * 20_000 + [_raw("a", 1)] * 2, scratch)
     q = enricher.start_lake_sink(
         enricher.enriched_stream(stream_landed(spark, topic)), f"{scratch}/lake", f"{scratch}/ckpt", available_now=True
     )
-    q.awaitTermination()
-    plan = q._jsq.streamingQuery().lastExecution().executedPlan().toString()
-    assert plan.count("from_json") == 1
-    assert "ReusedExchange" in plan and "StreamingSymmetricHashJoin" in plan
+    assert q.awaitTermination(90)
+    assert spark.read.parquet(f"{scratch}/lake").count() == 40_000
 
 
 def test_watermarked_peaks_finalize_minutes_and_drop_late_rows(spark, tmp_path):
