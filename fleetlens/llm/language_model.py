@@ -276,9 +276,13 @@ def _add(group: pa.Table) -> pa.Table:
     return pa.table({"piece": group["piece"][:1], "counts": pa.array([np.ceil(pairs).astype(np.uint16).tobytes()], pa.binary())})
 
 
+def _table(counts: Broadcast) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(counts.value), np.uint16).reshape(CONTEXTS, -1, 2)
+
+
 def _learn(counts: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, bytes_, predictors = Mixer(), 0, Predictors(counts.value, leave_out=True)
+        mixer, bytes_, predictors = Mixer(), 0, Predictors(_table(counts), leave_out=True)
         for batch in batches:
             mixer.learn(pa.Table.from_batches([batch]), predictors)
             bytes_ += batch["word"].nbytes
@@ -290,7 +294,7 @@ def _learn(counts: Broadcast):
 
 @lru_cache(1)
 def _predictors(counts: Broadcast) -> Predictors:
-    return Predictors(counts.value)
+    return Predictors(_table(counts))
 
 
 def _score(counts: Broadcast, mixer: Broadcast, tokens: int, distinct: int):
@@ -351,8 +355,8 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     learned = words.repartition(LEARNERS, F.xxhash64("word", "class"))
     pieces = learned.mapInArrow(_count, "piece int, counts binary").groupBy("piece").applyInArrow(_add, "piece int, counts binary")
     pieces = sorted((r.piece, r.counts) for r in pieces.collect())
-    table = np.frombuffer(b"".join(bytes(c) for _, c in pieces), np.uint16).reshape(CONTEXTS, -1, 2)
-    counts = spark.sparkContext.broadcast(table)
+    # The table has a fixed size. Most of it is empty for a small corpus, so it travels compressed.
+    counts = spark.sparkContext.broadcast(zstandard.compress(b"".join(bytes(c) for _, c in pieces), 1))
     mixers = learned.mapInArrow(_learn(counts), "size long, weights binary, ones binary, seen binary").collect()
     mixer, share = Mixer(), np.array([max(r["size"], 1) for r in mixers], float)
     states = [[np.frombuffer(r[c], np.float64) for r in mixers] for c in ("weights", "ones", "seen")]
