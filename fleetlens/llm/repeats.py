@@ -277,7 +277,11 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 head = (ids[own] == ids[own[one[0]]]) & (keys[own] == keys[own[one[0]]]) & (begin == begin[one[0]])
                 found.append(np.stack((ids[own], keys[own], begin, begin + size))[:, ~head])
             if found:
-                spans = np.unique(np.concatenate(found, 1), axis=1)
+                # Nested repeats often start alike; the longest covers the others.
+                spans = np.concatenate(found, 1)
+                spans = spans[:, np.lexsort((-spans[3], spans[2], spans[1], spans[0]))]
+                new = (spans[:3, 1:] != spans[:3, :-1]).any(0)
+                spans = spans[:, np.concatenate(([True], new))[: spans.shape[1]]]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in spans], names=["id", "key", "start", "end"])
 
 
