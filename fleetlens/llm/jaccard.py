@@ -3,9 +3,10 @@
 Two sets with similarity t or more share an element among the first
 ``n - ceil(t * n) + 1`` of each, whatever the order, if it is the same for
 all sets. Rare shingles come first, so a passage that many documents quote hardly ever
-lands in a prefix. Documents with identical prefixes and size are one group; groups that share a
-prefix element and fit in size are candidates, and their members are verified
-on their whole texts.
+lands in a prefix. Documents with identical prefixes and size are one group. What two sets share
+lies at or after their first common element, so its places in both prefixes bound the
+similarity: groups that share a prefix element at places early enough for their sizes are
+candidates, and their members are verified on their whole texts.
 
 A large family of near copies would still give a candidate for every two
 members. Therefore a first round links each document to one likely relative,
@@ -111,25 +112,26 @@ def _index(often: Broadcast, parts: int):
                     group = _key(np.append(prefixes[-1], np.uint64(len(shingles))))
                     owners.append((group, key, component, len(shingles)))
                 number = np.repeat(np.arange(len(owners)), [len(p) for p in prefixes])
+                place = np.concatenate([*(np.arange(len(p)) for p in prefixes), np.empty(0, np.int64)])
                 elements = np.concatenate([*prefixes, np.empty(0, np.uint64)])
                 by = np.argsort(elements)
-                elements, number, listed = elements[by], number[by], np.array(owners, np.int64).reshape(-1, 4)
+                elements, number, place, listed = elements[by], number[by], place[by], np.array(owners, np.int64).reshape(-1, 4)
                 edges = np.append(np.searchsorted(elements, [(k << 64) // parts for k in range(parts)]), len(elements))
                 packed = []
                 for part, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
                     if b > a:
                         some, own = np.unique(number[a:b], return_inverse=True)
-                        packed.append((part, elements[a:b].tobytes(), pack(own), listed[some].tobytes()))
+                        packed.append((part, elements[a:b].tobytes(), pack(own), pack(place[a:b]), listed[some].tobytes()))
                 if packed:
-                    kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+                    kinds = (pa.int32(), *[pa.binary()] * 4)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*packed), kinds)], names=["part", "elements", "own", "owners"]
+                        [pa.array(c, t) for c, t in zip(zip(*packed), kinds)], names=["part", "elements", "own", "places", "owners"]
                     )
 
     return run
 
 
-_LIVE = "element long, `group` long, key long, component long, size long"
+_LIVE = "element long, `group` long, key long, component long, size long, place long"
 
 
 def _shared(table: pa.Table) -> pa.Table:
@@ -139,6 +141,7 @@ def _shared(table: pa.Table) -> pa.Table:
         np.frombuffer(listed.as_buffer(), np.int64).reshape(-1, 4)[unpack(own.as_buffer())]
         for own, listed in zip(table["own"], table["owners"])
     ])
+    owners = np.column_stack((owners, np.concatenate([unpack(x.as_buffer()) for x in table["places"]])))
     several = textops.found_twice(elements.view(np.uint64))
     elements, owners = elements[several], owners[several]
     order = np.argsort(elements)
@@ -147,7 +150,7 @@ def _shared(table: pa.Table) -> pa.Table:
     group = np.cumsum(new) - 1
     mixed = np.bincount(group, owners[:, 2] != owners[new][group, 2]) > 0 if len(elements) else np.empty(0, bool)
     keep = mixed[group]
-    return pa.table([pa.array(c) for c in (elements[keep], *owners[keep].T)], names=["element", "group", "key", "component", "size"])
+    return pa.table([pa.array(c) for c in (elements[keep], *owners[keep].T)], names=["element", "group", "key", "component", "size", "place"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,6 +199,11 @@ def _fits(one: str, other: str) -> str:
     return f"100 * least({one}, {other}) >= {PERCENT} * greatest({one}, {other})"
 
 
+def _reaches(common: str, one: str, other: str) -> str:
+    """Whether sets of these sizes are similar if they share ``common`` elements."""
+    return f"{100 + PERCENT} * ({common}) >= {PERCENT} * ({one} + {other})"
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each row the size of its shingle set and its component of similar documents.
 
@@ -234,22 +242,27 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     often = spark.sparkContext.broadcast((shingles[order], ranks))
     known = texts.join(near.withColumnRenamed("node", "key"), "key", "left")
     known = known.select("key", "text", F.coalesce("component", "key").alias("component"))
-    index = known.mapInArrow(_index(often, parts), "part int, elements binary, own binary, owners binary")
+    index = known.mapInArrow(_index(often, parts), "part int, elements binary, own binary, places binary, owners binary")
     live = materialize(index.groupBy("part").applyInArrow(_shared, _LIVE).distinct(), f"{folder}/live")
-    # Documents with identical prefixes and size are one group. The largest component of an element is
+    # Documents with identical prefixes and size are one group. The smaller of two groups must hold the element
+    # early enough for a partner of its own size. The largest component of an element ("top") is
     # paired with the others, and they with each other, but never with itself.
-    met = live.select("element", "group", "component", "size").distinct()
+    met = live.select("element", "group", "component", "size", "place").distinct()
     tops = met.groupBy("element", "component").agg(F.count("*").alias("n")).groupBy("element")
     tops = tops.agg(F.max_by("component", F.struct("n", "component")).alias("top"))
-    met = met.join(tops, "element")
-    rest = met.where("component <> top").select(*[F.col(c).alias(f"{c}_1") for c in ("element", "group", "component", "size")])
-    pairs = rest.join(met, (F.col("element_1") == F.col("element")) & (F.col("component_1") != F.col("component")))
-    pairs = pairs.where(f"(component = top OR component_1 < component) AND {_fits('size_1', 'size')}")
+    met = met.join(tops, "element").withColumn("in_top", F.col("component") == F.col("top")).drop("top")
+    smaller = met.where(_reaches("size - place", "size", "size"))
+    smaller = smaller.withColumn("meets", F.explode(F.expr("if(in_top, array(false), array(false, true))")))
+    smaller = smaller.select(*[F.col(c).alias(f"{c}_1") for c in ("element", "meets", "group", "component", "size", "place")])
+    pairs = smaller.join(met, (F.col("element_1") == F.col("element")) & (F.col("meets_1") == F.col("in_top")) & F.expr(
+        "component_1 <> component AND (size_1 < size OR size_1 = size AND component_1 < component) AND "
+        + _reaches("least(size_1 - place_1, size - place)", "size_1", "size")
+    ))
     pairs = pairs.select("group_1", "component_1", "group", "component").distinct()
     members = live.select("group", "component", "key").distinct()
     one = members.select(*[F.col(c).alias(f"{c}_1") for c in members.columns])
     pairs = pairs.join(one, ["group_1", "component_1"]).join(members, ["group", "component"])
-    pairs = pairs.select(F.col("key_1").alias("a"), F.col("key").alias("b")).distinct()
+    pairs = pairs.select(F.least("key_1", "key").alias("a"), F.greatest("key_1", "key").alias("b")).distinct()
     links = links.unionByName(_links(pairs, texts, f"{folder}/second"))
 
     # Components of keys, named by the smallest document id in them.

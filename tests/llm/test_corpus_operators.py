@@ -92,9 +92,10 @@ def test_wavelet_matrix_answers(n):
         assert matrix.find(value, int((values[:i] == value).sum())) == i
 
 
-def test_similar_documents_equal_all_pairs(docs):
+def _families(texts):
+    """For each text the size of its shingle set and its component, by comparing all pairs."""
     sets = {}
-    for i, text in _texts(docs).items():
+    for i, text in texts.items():
         words = WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text))
         sets[i] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
     root = {i: i for i in sets}
@@ -103,8 +104,25 @@ def test_similar_documents_equal_all_pairs(docs):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((root[a], root[b]))
                 root = {k: low if v == high else v for k, v in root.items()}
+    return {i: (len(s), root[i]) for i, s in sets.items()}
+
+
+def test_similar_documents_equal_all_pairs(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_documents(docs).collect()}
-    assert got == {i: (len(s), root[i]) for i, s in sets.items()}
+    assert got == _families(_texts(docs))
+
+
+def test_documents_around_one_passage_link_only_when_similar(spark):
+    # Made-up documents: a shared passage of 100 words, and 0 to 59 words of their own before or after it.
+    passage = " ".join(f"p{k}" for k in range(100))
+    texts = {}
+    for i in range(120):
+        own = " ".join(f"d{i}w{k}" for k in range(i // 2))
+        texts[i] = f"{own} {passage}" if i % 2 else f"{passage} {own}"
+    found = jaccard.similar_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    expected = _families(texts)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected
+    assert 1 < len({c for _, c in expected.values()}) < 120
 
 
 def test_repeated_passages_equal_a_scan_of_all_windows(docs):
