@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.codec import decode_enriched, decode_raw
 from fleetlens.functions.timeutil import parse_bucket_key, utc_date
-from fleetlens.operators import metrics, proximity, quality
+from fleetlens.operators import journeys, metrics, proximity, quality
 from fleetlens.operators.enrich import enrich_pings, pair_with_previous
 from fleetlens.plans import pipelines
 from fleetlens.schemas import ENRICHED_FIELDS, RAW_FIELDS
 from fleetlens.session import materialize, run_folder
 from fleetlens.sources.messages import read_landed, read_locations, write_messages
-from fleetlens.sources.store import KeyedStore, read_export, records_from_export
+from fleetlens.sources.store import KeyedStore, compact_writes, read_export, records_from_export
 
 
 def _messages(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -113,6 +113,23 @@ def location_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return proximity.location_counts(positions, _locations(spark, folder))
 
 
+def location_counts_many_places_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles whose last known position lies near each delivery place, zeros included."""
+    positions = metrics.latest_position(_enriched(spark, folder))
+    return proximity.location_counts(positions, read_locations(spark, f"{folder}/places.parquet"))
+
+
+def vehicle_trips_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip of every vehicle: its times, distance and top speed."""
+    return journeys.vehicle_trips(_enriched(spark, folder))
+
+
+def location_visits_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visit of a vehicle to a named location, with arrival and departure."""
+    track = materialize(journeys.positions(_enriched(spark, folder)), f"{run_folder(spark, 'location-visits')}/track")
+    return journeys.location_visits(track, _locations(spark, folder))
+
+
 def within_radius_job(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles inside each named circle, with their distance from its centre."""
     positions = metrics.latest_position(_enriched(spark, folder)).select("vehicle_id", "latitude", "longitude")
@@ -251,6 +268,13 @@ def store_bucket_records_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def store_compaction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The store's log of writes folded into a new base version, as read from that version."""
+    writes = spark.read.parquet(f"{folder}/store_log.parquet")
+    base = compact_writes(writes, f"{run_folder(spark, 'store-compaction')}/base")
+    return base.select("db", "hash_key", "field", "value")
+
+
 def store_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Merge freshly computed metrics into the exported store; every other field and key is kept."""
     root = run_folder(spark, "store-upsert")

@@ -15,6 +15,8 @@ timestamp without an offset is UTC.
 
 from __future__ import annotations
 
+import re
+
 
 def _double(field: str) -> str:
     path = f"'$.{field}'"
@@ -215,6 +217,46 @@ RADIUS_COUNT_SQL = f"""WITH {ENRICHED_DECODED},
 SELECT 'Paris' AS location, count(*) AS vehicles_count FROM latest
 WHERE {_haversine('latitude', 'longitude', '48.8566', '2.3522')} < 2.0"""
 
+LOCATION_COUNTS_MANY_PLACES_SQL = f"""WITH {ENRICHED_DECODED},
+{_latest('enriched')},
+{re.sub(r"\blocations\b", "places", _LOCATION_COUNTS)}
+SELECT location, vehicles_count FROM location_counts"""
+
+VEHICLE_TRIPS_SQL = f"""WITH {ENRICHED_DECODED},
+gaps AS (
+  SELECT *, "timestamp" - lag("timestamp") OVER (PARTITION BY vehicle_id ORDER BY "timestamp") AS gap FROM enriched
+),
+trips AS (
+  SELECT *, count(*) FILTER (gap > INTERVAL 5 MINUTE) OVER (
+    PARTITION BY vehicle_id ORDER BY "timestamp" RANGE UNBOUNDED PRECEDING
+  ) AS trip FROM gaps
+)
+SELECT vehicle_id, min("timestamp") AS started_at, max("timestamp") AS ended_at, count(*) AS pings,
+       sum(distance_km) AS distance_km, max(speed) AS max_speed
+FROM trips GROUP BY vehicle_id, trip"""
+
+LOCATION_VISITS_SQL = f"""WITH {ENRICHED_DECODED},
+track AS (
+  SELECT vehicle_id, "timestamp" AS t, latitude, longitude FROM enriched
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id, "timestamp" ORDER BY latitude DESC, longitude DESC) = 1
+),
+steps AS (
+  SELECT l.location, v.vehicle_id, v.t,
+         coalesce({_haversine('v.latitude', 'v.longitude', 'l.latitude', 'l.longitude')} < l.radius_km, false) AS inside
+  FROM locations l, track v
+),
+runs AS (
+  SELECT *, lag(inside, 1, false) OVER (PARTITION BY location, vehicle_id ORDER BY t) AS was_inside,
+         min(CASE WHEN NOT inside THEN t END) OVER (
+           PARTITION BY location, vehicle_id ORDER BY t ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING
+         ) AS next_outside
+  FROM steps
+)
+SELECT location, vehicle_id, t AS arrived_at, next_outside AS departed_at FROM runs WHERE inside AND NOT was_inside"""
+
+STORE_COMPACTION_SQL = """SELECT db, hash_key, field, arg_max(value, write_seq) AS value
+FROM store_log GROUP BY db, hash_key, field"""
+
 DECODE_ENRICHED_SQL = f"""WITH {ENRICHED_DECODED}
 SELECT topic_partition, msg_offset, vehicle_id, latitude, longitude, "timestamp", distance_km, speed
 FROM enr_decoded"""
@@ -310,6 +352,10 @@ ORACLE_SQL = {
     "fastest_vehicle_per_minute": FASTEST_VEHICLE_PER_MINUTE_SQL,
     "fastest_vehicle_per_second": FASTEST_VEHICLE_PER_SECOND_SQL,
     "time_bucket_keys": TIME_BUCKET_KEYS_SQL,
+    "vehicle_trips": VEHICLE_TRIPS_SQL,
+    "location_visits": LOCATION_VISITS_SQL,
+    "location_counts_many_places": LOCATION_COUNTS_MANY_PLACES_SQL,
+    "store_compaction": STORE_COMPACTION_SQL,
     "latest_position": LATEST_POSITION_SQL,
     "location_counts": LOCATION_COUNTS_SQL,
     "within_radius": WITHIN_RADIUS_SQL,

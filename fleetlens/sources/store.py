@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.schemas import STORE_COLUMNS, STORE_EXPORT, STORE_RECORD
+from fleetlens.session import materialize
 
 # Text that reads as a decimal number: optional sign, digits, optional
 # fraction and exponent.
@@ -244,6 +245,26 @@ class KeyedStore:
         return self._write_version(folded, {**marks, **upto})
 
 
+def current_writes(writes: DataFrame) -> DataFrame:
+    """Per ``(db, hash_key, field)`` the write with the greatest ``write_seq``, its value as written."""
+    latest = writes.groupBy("db", "hash_key", "field").agg(F.max(F.struct("write_seq", "value")).alias("w"))
+    return latest.select("db", "hash_key", "field", "w.value", "w.write_seq")
+
+
+def compact_writes(writes: DataFrame, path: str) -> DataFrame:
+    """Fold a log of writes into a new base version at ``path`` and return it, once both read the same.
+
+    The base keeps the ``write_seq`` of each value. A later read is :func:`current_writes` of the base and
+    the writes after its greatest ``write_seq``, so it needs none of the folded ones.
+    """
+    before = current_writes(writes)
+    base = materialize(before, path)
+    after = current_writes(base)
+    if not (before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()):
+        raise RuntimeError(f"the compacted store at {path} doesn't read like its log")
+    return base
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a store export ``(db, hash_key, field, value)``."""
     return spark.read.schema(STORE_EXPORT).parquet(path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("ping_messages", "enriched_messages", "locations", "store_snapshot")
+TABLES = ("ping_messages", "enriched_messages", "locations", "store_snapshot", "places", "store_log")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
