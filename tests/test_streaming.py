@@ -205,3 +205,17 @@ def test_watermarked_peaks_finalize_minutes_and_drop_late_rows(spark, tmp_path):
         for r in jobs.stream_peak_speed_watermarked_job(spark, topic, f"{scratch}/out").collect()
     }
     assert got == {("A", 0): 35.0, ("A", 11): 12.0}
+
+
+def test_busy_vehicle_hands_only_its_last_minutes_to_its_state():
+    import pandas as pd
+
+    from fleetlens.streaming.state import recent_rows
+
+    second = 1_000_000
+    busy = pd.DataFrame({"vehicle_id": "A", "ts_us": [k * second for k in range(10_000)], "speed": 1.0})
+    quiet = pd.DataFrame({"vehicle_id": ["B", "B"], "ts_us": [0, 300 * second], "speed": [1.0, float("nan")]})
+    (kept,) = recent_rows(300 * second)([pd.concat([busy, quiet])])
+    assert kept.groupby("vehicle_id")["ts_us"].agg(["min", "size"]).T.to_dict("list") == {
+        "A": [9_700 * second, 300], "B": [300 * second, 1],
+    }
