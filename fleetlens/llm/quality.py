@@ -9,7 +9,7 @@ that the rest of a document would hide.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,19 @@ from fleetlens.llm import textops
 
 # Shortest length in bytes, lowest and highest ratio of compressed to plain size.
 # Below the first length, the frame's own bytes outweigh the text and there is no verdict.
-BANDS = ((128, 0.35, 1.0), (512, 0.30, 0.90), (2048, 0.25, 0.80), (8192, 0.20, 0.75))
+# Made by fit_bands from 1,628 texts in English, German, French and Spanish that were labelled as good. The last band is
+# wider, as hardly any of them was that long; such texts are told by their chunks.
+BANDS = (
+    (128, 0.64, 1.0),
+    (256, 0.58, 0.81),
+    (512, 0.51, 0.75),
+    (1024, 0.48, 0.64),
+    (2048, 0.45, 0.58),
+    (4096, 0.43, 0.54),
+    (8192, 0.41, 0.5),
+    (16384, 0.4, 0.48),
+    (32768, 0.2, 0.75),
+)
 CHUNK_BYTES = 4096
 # A document goes when more than this share of its bytes lies in chunks outside their band.
 BAD_CHUNK_SHARE = 0.25
@@ -44,6 +56,22 @@ def in_band(n_bytes: int, ratio: float) -> bool:
     return band is None or band[1] <= ratio <= band[2]
 
 
+def fit_bands(texts: Iterable[bytes], last: int = 1 << 14) -> tuple[tuple[int, float, float], ...]:
+    """Bands for lengths that double from 128 to ``last`` bytes, from a sample of good texts and their chunks.
+
+    Each leaves out the lowest half percent of the sample, and ends a tenth above its highest ratio.
+    The sample is held in memory; a few thousand texts are enough.
+    """
+    compressor = zstandard.ZstdCompressor(level=3)
+    found: dict[int, list[float]] = {}
+    for text in texts:
+        chunks = range(0, len(text), CHUNK_BYTES) if len(text) > CHUNK_BYTES else ()
+        for piece in (text, *(text[at : at + CHUNK_BYTES] for at in chunks)):
+            if 128 <= len(piece) < 2 * last:
+                found.setdefault(1 << len(piece).bit_length() - 1, []).append(len(compressor.compress(piece)) / len(piece))
+    return tuple((n, float(np.percentile(r, 0.5)), 1.1 * max(r)) for n, r in sorted(found.items()))
+
+
 def _sums(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     total = np.zeros(len(marks) + 1, np.int64)
     np.cumsum(marks, out=total[1:])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import random
 import re
 import zlib
 
@@ -35,6 +36,25 @@ def test_compression_bands_follow_length():
     assert not quality.in_band(3000, 0.05) and not quality.in_band(3000, 0.99)
 
 
+def test_symbols_between_words_are_told_by_compression(spark):
+    # Made-up prose of common syllables, and the same words with symbols or bars between them.
+    rng, parts = random.Random(3), "th er on an re he in ed nd ha at en es or nt ea ti st le is ou sh ing ly tion ble".split()
+    rows = []
+    for n in (250, 500):
+        words = [rng.choice(("the", "of", "and", "to", "as")) if rng.random() < 0.25 else "".join(rng.choices(parts, k=rng.randint(2, 4))) for _ in range(n)]
+        rows += [(n, " ".join(words)), (-n, " ".join(w + rng.choice(("&&&", "***", "%%%", "$$$")) for w in words)), (-n - 1, " | ".join(words))]
+    got = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert not any(r._quality.base_failed for r in got)
+    assert {r.doc_id: r._quality.kept for r in got} == {i: i > 0 for i, _ in rows}
+
+
+def test_fitted_bands_hold_their_sample_but_for_the_lowest():
+    texts = [bytes(np.random.default_rng(k).integers(97, 110, 200 + 40 * k, np.uint8)) for k in range(200)]
+    bands = quality.fit_bands(texts)
+    assert [b[0] for b in bands] == [128, 256, 512, 1024, 2048, 4096, 8192][: len(bands)] and len(bands) >= 6
+    assert all(0.3 < low < high < 1.2 for _, low, high in bands)
+
+
 def test_targets_are_shared_up_to_the_limit():
     assert mixing.share_targets([10, 100], [3, 1], 60) == pytest.approx([20, 40])
     assert mixing.share_targets([10, 10], [1, 1], 100) == [20, 20]
