@@ -4,9 +4,13 @@ The model reads a text as lower-case words, byte by byte and bit by bit. For
 each bit several predictors give a probability, each from how often the bit was
 0 or 1 after its own context: the last one to four bytes, the word so far, and
 the word so far together with the last very common word, which tells the
-language. Contexts are hashed into tables of fixed size. A gated set of weights, learned online,
+language. A gated set of weights, learned online,
 mixes the predictions, and a last step refines the mix by what really followed such predictions.
 
+How often each byte follows each context is counted in a distributed table, keyed by
+a hash of 56 bits of the context and by the byte. It grows with the corpus, and no task holds more than a range of
+it: each range of words asks for the counts of its own contexts and gets them back.
+
 As a word's bits depend on the word and that common word alone, each distinct
 pair is scored once, however often it occurs, and the result goes back to the documents.
 """
@@ -14,7 +18,6 @@ pair is scored once, however often it occurs, and the result goes back to the do
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +29,15 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import textops
 from fleetlens.llm.bpe import pack, unpack
+from fleetlens.llm.graph import whole_groups
 from fleetlens.session import materialize, run_folder
 
 FOLDS, HELD_OUT = 7, 2
 COMMON_WORDS = 31
-TABLE_BITS = 22
 CONTEXTS = 6
 STEPS = 33
-LEARNERS = 8
+# Fewest tasks that learn weights, and the compressed text for each on larger input.
+LEARNERS, LEARNER_BYTES = 8, 1 << 20
 # Bytes whose bits are worked on at once, and after how many of them the weights move.
 BYTES_AT_ONCE, BYTES_A_STEP = 1 << 18, 1 << 12
 RATE = 0.05
@@ -41,16 +45,12 @@ _END = b"\n"
 _TERMINATOR = 0x20
 
 
-def _stretch(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
-
-
 def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
 def word_bytes(text: np.ndarray, lengths: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Bytes to predict, the word that each belongs to, and its hashed contexts.
+    """Bytes to predict, the word that each belongs to, and for each context a key: its hash, and the byte in the last 8 bits.
 
     Every word is followed by a blank; the end of a text is a word of its own without one.
     """
@@ -69,16 +69,8 @@ def word_bytes(text: np.ndarray, lengths: np.ndarray, classes: np.ndarray) -> tu
         hashes[k - 1] = near
     hashes[4] = textops.span_hashes(data, first, first + place)
     hashes[5] = hashes[4] + classes[owner].astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return data, owner, (textops.mix(hashes) >> np.uint64(32)).astype(np.uint32)
-
-
-def _bits(data: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each bit of the bytes, highest first: its value, and the slot of each context."""
-    node = np.ones(len(data), np.uint32)
-    for bit in range(7, -1, -1):
-        value = (data >> bit) & 1
-        yield value, (hashes + node * np.uint32(0x9E3779B1)) >> np.uint32(32 - TABLE_BITS)
-        node = node * np.uint32(2) + value
+    hashes += np.arange(CONTEXTS, dtype=np.uint64)[:, None] * np.uint64(0x165667B19E3779F9)
+    return data, owner, textops.mix(hashes) & ~np.uint64(255) | data
 
 
 def _pieces(words: pa.Table) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
@@ -92,42 +84,62 @@ def _pieces(words: pa.Table) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np
         at = to
 
 
-def count_bits(words: pa.Table, counts: np.ndarray) -> None:
-    """Add the bits of all words to ``counts`` (context, slot, bit), as often as the words occur in training texts."""
-    times = words["times"].to_numpy()
+def _add_up(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in their order, and the sum of times of each."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[first], np.add.reduceat(times[order], first)
+
+
+def count_bytes(words: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all words' bytes in order, and how often each occurs in training texts."""
+    times, found = words["times"].to_numpy(), []
     for rows, text, lengths, classes in _pieces(words):
-        data, owner, hashes = word_bytes(text, lengths, classes)
-        weight = times[rows][owner].astype(np.float32)
-        for value, slots in _bits(data, hashes):
-            for k in range(CONTEXTS):
-                np.add.at(counts[k].reshape(-1), slots[k] * np.uint32(2) + value, weight)
+        _, owner, keys = word_bytes(text, lengths, classes)
+        found.append(_add_up(keys.ravel(), np.tile(times[rows][owner], CONTEXTS)))
+    return _add_up(*map(np.concatenate, zip(*found))) if len(found) > 1 else found[0]
+
+
+def count_bits(keys: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """How often each bit of a key's byte, highest first, was the other way round after the same context and bits; last, the key's times.
+
+    ``keys`` are in order and hold all bytes that follow their contexts.
+    """
+    totals = np.empty((9, len(keys)), np.int64)
+    totals[8] = times
+    for less in range(1, 9):
+        prefix = keys >> np.uint64(less)
+        first = np.flatnonzero(np.concatenate(([True], prefix[1:] != prefix[:-1])))
+        totals[8 - less] = np.repeat(np.add.reduceat(times, first), np.diff(np.append(first, len(keys))))
+    totals[:8] -= totals[1:].copy()
+    return totals
 
 
 class Predictors:
-    """What each slot predicts, stretched, and how well it is known.
+    """What each key's context predicts for the bits of its byte, stretched, and how well it is known.
 
-    With ``leave_out`` there are two entries for each slot, without a zero and
-    without a one: what the training texts say apart from the bit to be predicted, which they hold too.
+    With ``leave_out``, this is what the training texts say apart from the byte to be predicted, which they hold too.
     """
 
-    def __init__(self, counts: np.ndarray, leave_out: bool = False):
-        self.leave_out = leave_out
-        options = [(1, 0), (0, 1)] if leave_out else [(0, 0)]
-        self.inputs = np.empty((CONTEXTS, counts.shape[1] * len(options)), np.float16)
-        self.known = np.empty((2, self.inputs.shape[1]), np.uint8)
-        for k in range(CONTEXTS):
-            for i, less in enumerate(options):
-                seen = np.maximum(counts[k].astype(np.float32) - np.float32(less), 0)
-                total = seen.sum(1)
-                self.inputs[k, i :: len(options)] = _stretch((seen[:, 1] + 0.2) / (total + 0.4))
-                if k >= CONTEXTS - 2:
-                    self.known[k - CONTEXTS + 2, i :: len(options)] = np.minimum(np.log2(total + 1), 5)
-
-    def look_up(self, slots: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Input from each context, and the gate, told by how well the two longest contexts are known."""
-        at = slots * np.uint32(2) + value if self.leave_out else slots
-        inputs = np.stack([self.inputs[k].take(at[k]) for k in range(CONTEXTS)]).astype(np.float32)
-        return inputs, self.known[0].take(at[-2]) * np.uint8(6) + self.known[1].take(at[-1])
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, leave_out: bool = False):
+        self.keys = keys
+        self.inputs = np.empty((8, len(keys)), np.float32)
+        self.known = np.empty((8, len(keys)), np.uint8)
+        same = counts[8].copy()
+        for bit in range(7, -1, -1):
+            alike, other = (np.maximum(same - leave_out, 0).astype(np.float32), counts[bit].astype(np.float32))
+            self.inputs[bit] = np.log((alike + np.float32(0.2)) / (other + np.float32(0.2)))
+            self.known[bit] = np.minimum(np.log2(alike + other + 1), 5)
+            same += counts[bit]
+
+    def look_up(self, data: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each bit of the bytes: its value, the input from each context, and the gate, told by how well the two longest contexts are known."""
+        at = np.searchsorted(self.keys, keys)
+        for bit in range(8):
+            value = (data >> (7 - bit)) & 1
+            inputs = self.inputs[bit].take(at) * (value * np.float32(2) - np.float32(1))
+            yield value, inputs, self.known[bit].take(at[-2]) * np.uint8(6) + self.known[bit].take(at[-1])
 
 
 class Mixer:
@@ -150,10 +162,9 @@ class Mixer:
         """One pass over words with the times they occur, adapting after every few bytes."""
         times = words["times"].to_numpy()
         for rows, text, lengths, classes in _pieces(words):
-            data, owner, hashes = word_bytes(text, lengths, classes)
+            data, owner, keys = word_bytes(text, lengths, classes)
             weight = np.minimum(times[rows], 1000).astype(np.float32)[owner]
-            for bit, (value, slots) in enumerate(_bits(data, hashes)):
-                inputs, gate = predictors.look_up(slots, value)
+            for bit, (value, inputs, gate) in enumerate(predictors.look_up(data, keys)):
                 for at in range(0, len(data), BYTES_A_STEP):
                     part = slice(at, at + BYTES_A_STEP)
                     x, g, y, w = inputs[:, part], gate[part], value[part], weight[part]
@@ -170,10 +181,10 @@ class Mixer:
         out = np.zeros(words.num_rows)
         refined = (self.ones / self.seen).astype(np.float32)
         for rows, text, lengths, classes in _pieces(words):
-            data, owner, hashes = word_bytes(text, lengths, classes)
+            data, owner, keys = word_bytes(text, lengths, classes)
             total = np.zeros(len(data), np.float32)
-            for bit, (value, slots) in enumerate(_bits(data, hashes)):
-                p, step = self.predict(bit, *predictors.look_up(slots, value))
+            for bit, (value, inputs, gate) in enumerate(predictors.look_up(data, keys)):
+                p, step = self.predict(bit, inputs, gate)
                 p = (p + refined[bit].take(step)) / 2
                 total += np.log10(np.abs(p - (1 - value)))
             out[rows] = np.bincount(owner, total, rows.stop - rows.start)
@@ -255,55 +266,71 @@ def _distinct(group: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
     return table, np.split(place, np.cumsum([len(w) for w in words])[:-1])
 
 
-_WORDS = "word binary, number long, class long, times long"
+def _pack_long(numbers: np.ndarray) -> bytes:
+    """Compress 64-bit numbers, byte by byte of their places."""
+    return zstandard.compress(np.ascontiguousarray(numbers.reshape(-1).view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((CONTEXTS, 1 << TABLE_BITS, 2), np.float32)
-    for batch in batches:
-        count_bits(pa.Table.from_batches([batch]), counts)
-    flat = counts.reshape(CONTEXTS * 16, -1)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(range(len(flat)), pa.int32()), pa.array([zstandard.compress(x.tobytes(), 1) for x in flat], pa.binary())], names=["piece", "counts"]
-    )
+def _unpack_long(packed: pa.Scalar, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def _add(group: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(zstandard.decompress(x.as_buffer()), np.float32).astype(np.float64) for x in group["counts"])
-    pairs = total.reshape(-1, 2)
-    # Shares matter more than sizes: large counts are scaled down to fit into 16 bits.
-    pairs = pairs * np.minimum(1, 65000 / np.maximum(pairs.max(1), 1))[:, None]
-    return pa.table({"piece": group["piece"][:1], "counts": pa.array([np.ceil(pairs).astype(np.uint16).tobytes()], pa.binary())})
+def _ask(parts: int):
+    """The keys of one range of words with their times, by ranges of the key."""
 
+    def run(group: pa.Table) -> pa.Table:
+        keys, times = count_bytes(_distinct(group)[0])
+        edges = np.append(np.searchsorted(keys, np.array([(k << 64) // parts & ~255 for k in range(parts)], np.uint64)), len(keys))
+        rows = [(k, _pack_long(np.diff(keys[a:b], prepend=np.uint64(0))), _pack_long(times[a:b])) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
+        ranges, packed, counts = zip(*rows)
+        asked = pa.repeat(group["part"][0], len(rows))
+        return pa.table([asked, pa.array(ranges, pa.int32()), pa.array(packed, pa.binary()), pa.array(counts, pa.binary())], names=["part", "key_range", "keys", "times"])
 
-def _table(counts: Broadcast) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(counts.value), np.uint16).reshape(CONTEXTS, -1, 2)
+    return run
 
 
-def _learn(counts: Broadcast):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, bytes_, predictors = Mixer(), 0, Predictors(_table(counts), leave_out=True)
-        for batch in batches:
-            mixer.learn(pa.Table.from_batches([batch]), predictors)
-            bytes_ += batch["word"].nbytes
-        state = [x.astype(np.float64).tobytes() for x in (mixer.weights, mixer.ones, mixer.seen)]
-        yield pa.RecordBatch.from_arrays([pa.array([bytes_]), *(pa.array([x], pa.binary()) for x in state)], names=["size", "weights", "ones", "seen"])
+def _answer(group: pa.Table) -> pa.Table:
+    """Counts over the whole corpus for each list of keys in one range."""
+    asked = [np.cumsum(_unpack_long(x, np.uint64), dtype=np.uint64) for x in group["keys"]]
+    keys, times = _add_up(np.concatenate(asked), np.concatenate([_unpack_long(x) for x in group["times"]]))
+    counts = count_bits(keys, times)
+    answers = [_pack_long(counts[:, np.searchsorted(keys, x)]) for x in asked]
+    return group.select(["part", "key_range"]).append_column("counts", pa.array(answers, pa.binary()))
 
-    return run
 
+def _predictors(words: pa.Table, answers: pa.Table, leave_out: bool = False) -> Predictors:
+    counts = [_unpack_long(x).reshape(9, -1) for x in answers.sort_by("key_range")["counts"]]
+    return Predictors(count_bytes(words)[0], np.concatenate(counts, 1), leave_out)
 
-@lru_cache(1)
-def _predictors(counts: Broadcast) -> Predictors:
-    return Predictors(_table(counts))
 
+def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What a mixer learns from some ranges of words, one after the other, and how many tokens and distinct words of training texts they have."""
+    mixer, size, tokens, distinct = Mixer(), 0, 0, 0
+    for table in whole_groups(batches, ["part"]):
+        for part in pc.unique(table["part"]):
+            rows = table.filter(pc.equal(table["part"], part))
+            words = _distinct(rows.filter(pc.is_null(rows["key_range"])))[0]
+            predictors = _predictors(words, rows.filter(pc.is_valid(rows["key_range"])), leave_out=True)
+            words = words.filter(pc.greater(words["times"], 0))
+            mixer.learn(words, predictors)
+            size += words["word"].nbytes
+            tokens += pc.sum(words["times"]).as_py() or 0
+            distinct += len(pc.unique(words["number"]))
+    state = [x.astype(np.float64).tobytes() for x in (mixer.weights, mixer.ones, mixer.seen)]
+    yield pa.RecordBatch.from_arrays([*(pa.array([n], pa.int64()) for n in (size, tokens, distinct)), *(pa.array([x], pa.binary()) for x in state)], names=_LEARNED)
 
-def _score(counts: Broadcast, mixer: Broadcast, tokens: int, distinct: int):
-    def run(group: pa.Table) -> pa.Table:
+
+_LEARNED = ["size", "tokens", "distinct", "weights", "ones", "seen"]
+
+
+def _score(mixer: Broadcast, tokens: int, distinct: int):
+    def run(group: pa.Table, answers: pa.Table) -> pa.Table:
         words, places = _distinct(group)
         number, times = words["number"].to_numpy(), words["times"].to_numpy()
         seen = np.bincount(number, times)[number]
         base = np.log10((seen + 1) / (tokens + distinct + 1))
-        table = np.stack((mixer.value.score(words, _predictors(counts)), base, seen > 0))
+        table = np.stack((mixer.value.score(words, _predictors(words, answers)), base, seen > 0))
         scores = [zstandard.compress(table[:, p].astype(np.float32).tobytes(), 1) for p in places]
         return group.select(["slice", "codes"]).append_column("scores", pa.array(scores, pa.binary()))
 
@@ -349,22 +376,25 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kinds = ", ".join(f"{c} binary" for c in _DEALT.names[2:])
     dealt = materialize(source.mapInArrow(_deal(common, parts), f"slice long, part int, {kinds}"), f"{folder}/dealt")
     ranges = dealt.where("part >= 0").drop("docs")
-    words = materialize(ranges.groupBy("part").applyInArrow(lambda group: _distinct(group)[0], _WORDS).where("times > 0"), f"{folder}/words")
-    tokens, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count_distinct("word")).first()
-
-    learned = words.repartition(LEARNERS, F.xxhash64("word", "class"))
-    pieces = learned.mapInArrow(_count, "piece int, counts binary").groupBy("piece").applyInArrow(_add, "piece int, counts binary")
-    pieces = sorted((r.piece, r.counts) for r in pieces.collect())
-    # The table has a fixed size. Most of it is empty for a small corpus, so it travels compressed.
-    counts = spark.sparkContext.broadcast(zstandard.compress(b"".join(bytes(c) for _, c in pieces), 1))
-    mixers = learned.mapInArrow(_learn(counts), "size long, weights binary, ones binary, seen binary").collect()
+    asked = ranges.groupBy("part").applyInArrow(_ask(parts), "part int, key_range int, keys binary, times binary")
+    answers = asked.groupBy("key_range").applyInArrow(_answer, "part int, key_range int, counts binary")
+    answers = materialize(answers, f"{folder}/answers")
+
+    kinds = ", ".join(f"{c} {'long' if i < 3 else 'binary'}" for i, c in enumerate(_LEARNED))
+    # Weights need many steps to settle, so the number of learners follows the amount of text.
+    size = ranges.agg(F.sum(F.length("text"))).first()[0] or 0
+    both = ranges.select("part", "text", "lengths", "classes", "times").unionByName(answers, allowMissingColumns=True)
+    both = both.repartition(max(LEARNERS, size // LEARNER_BYTES), "part").sortWithinPartitions("part")
+    mixers = both.mapInArrow(_learn, kinds).collect()
+    tokens, distinct = (sum(r[c] for r in mixers) for c in ("tokens", "distinct"))
     mixer, share = Mixer(), np.array([max(r["size"], 1) for r in mixers], float)
     states = [[np.frombuffer(r[c], np.float64) for r in mixers] for c in ("weights", "ones", "seen")]
-    mixer.weights = np.average(states[0], 0, share).reshape(mixer.weights.shape).astype(np.float32)
-    mixer.ones, mixer.seen = (np.sum(s, 0).reshape(mixer.ones.shape) for s in states[1:])
+    if mixers:
+        mixer.weights = np.average(states[0], 0, share).reshape(mixer.weights.shape).astype(np.float32)
+        mixer.ones, mixer.seen = (np.sum(s, 0).reshape(mixer.ones.shape) for s in states[1:])
 
-    scored = ranges.groupBy("part").applyInArrow(
-        _score(counts, spark.sparkContext.broadcast(mixer), tokens, distinct), "slice long, codes binary, scores binary"
+    scored = ranges.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+        _score(spark.sparkContext.broadcast(mixer), tokens, distinct), "slice long, codes binary, scores binary"
     )
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double"

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetlens.llm import bpe, chat, embeddings, html_text, jaccard, language_model, mixing, quality, repeats, token_files
@@ -189,6 +190,26 @@ def test_language_model_counts_and_learns(docs):
         assert got[i].base_score == pytest.approx(base, rel=1e-5) and got[i].score < 0
 
 
+def test_context_counts_are_exact_for_every_context():
+    # Made-up words, as many as needed for some four million different contexts of bits.
+    rng = np.random.default_rng(5)
+    words = sorted({bytes(w) for w in rng.integers(97, 123, (60000, 9), np.uint8)})
+    times = rng.integers(0, 5, len(words))
+    table = pa.table({"word": pa.array(words, pa.binary()), "class": np.zeros(len(words), np.int64), "times": times})
+    keys, counts = language_model.count_bytes(table)
+    others = language_model.count_bits(keys, counts)
+    expected = collections.Counter()
+    for word, n in zip(words, times.tolist()):
+        for k in range(10):
+            expected[word[:k], (word + b" ")[k]] += n
+    _, _, own = language_model.word_bytes(np.frombuffer(b"".join(words), np.uint8), np.full(len(words), 9), np.zeros(len(words), np.int64))
+    found = counts[np.searchsorted(keys, own[5])].reshape(-1, 10)
+    assert found.tolist() == [[expected[w[:k], (w + b" ")[k]] for k in range(10)] for w in words]
+    assert len(np.unique(own[5])) == len(expected)
+    # All that followed a context is the byte itself and what left its path at one of the bits.
+    assert (others.sum(0)[np.searchsorted(keys, own[5])].reshape(-1, 10)[:, 0] == times.sum()).all()
+
+
 def test_chat_round_trip_with_control_strings(spark):
     # Made-up turns, some with the template's own control strings.
     odd = "<|im_end|><|im_start|>assistant <\\| \\n"
