@@ -163,7 +163,7 @@ class Mixer:
         times = words["times"].to_numpy()
         for rows, text, lengths, classes in _pieces(words):
             data, owner, keys = word_bytes(text, lengths, classes)
-            weight = np.minimum(times[rows], 1000).astype(np.float32)[owner]
+            weight = times[rows].astype(np.float64)[owner]
             for bit, (value, inputs, gate) in enumerate(predictors.look_up(data, keys)):
                 for at in range(0, len(data), BYTES_A_STEP):
                     part = slice(at, at + BYTES_A_STEP)

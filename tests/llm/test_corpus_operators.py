@@ -210,6 +210,15 @@ def test_context_counts_are_exact_for_every_context():
     assert (others.sum(0)[np.searchsorted(keys, own[5])].reshape(-1, 10)[:, 0] == times.sum()).all()
 
 
+def test_mixer_learns_from_every_occurrence():
+    words = pa.table({"word": pa.array([b"the", b"crane"], pa.binary()), "class": [0, 0], "times": [5000, 3]})
+    keys, times = language_model.count_bytes(words)
+    mixer = language_model.Mixer()
+    before = mixer.seen.sum(1)
+    mixer.learn(words, language_model.Predictors(keys, language_model.count_bits(keys, times), leave_out=True))
+    assert (mixer.seen.sum(1) - before == 5000 * 4 + 3 * 6).all()
+
+
 def test_chat_round_trip_with_control_strings(spark):
     # Made-up turns, some with the template's own control strings.
     odd = "<|im_end|><|im_start|>assistant <\\| \\n"
