@@ -9,6 +9,9 @@ them is looked at closer. Over these, a task builds an enhanced suffix array and
 common-prefix intervals with a stack. An interval whose suffixes continue
 different characters to the left is a maximal repeat, and gives all of its
 occurrences at once. All occurrences but the first are removed.
+
+An anchor that stands in very many different surroundings, such as a licence line, would fill a
+task. Its surroundings are dealt on as runs of the least length, by their hash, and each run's first occurrence is a minimum that Spark aggregates.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ SLICE_BYTES = 1 << 20
 _REACH = LEAST_BYTES - GRAM
 # Bytes of surroundings in one suffix array; a single anchor's occurrences always stay together.
 ARRAY_BYTES = 1 << 20
+# From about so many different surroundings an anchor is dealt on; they are counted in a share of the texts.
+CROWD, CROWD_SHARE = 4096, 16
 # Masks of the bytes past the first 0 to 8 of a big-endian word.
 _LAST_BYTES = np.array([(1 << 8 * (8 - k)) - 1 for k in range(9)], np.uint64)
 _BYTE_STEPS = np.array([1 << 8 * k for k in range(1, 8)], np.uint64)
@@ -177,8 +182,70 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return owner, at - starts[owner], gram[at], surroundings
 
 
-def _deal(parts: int):
-    """Anchors of each slice, packed by ranges of their hash."""
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors of each slice with the hashes of their surroundings."""
+    for batch in batches:
+        for rows in textops.slices(batch, "text", SLICE_BYTES):
+            _, _, gram, around = anchors(*textops.column_bytes(rows["text"]))
+            yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(around.view(np.int64))], names=["gram", "around"])
+
+
+def crowded_anchors(texts: DataFrame) -> np.ndarray:
+    """Hashes of the anchors with very many different surroundings in ``texts`` (id, key, text)."""
+    some = texts.where(F.pmod(F.xxhash64("id", "key"), F.lit(CROWD_SHARE)) == 0).select("text")
+    kinds = some.mapInArrow(_surroundings, "gram long, around long").distinct().groupBy("gram").count()
+    found = kinds.where(F.col("count") >= CROWD // CROWD_SHARE).select("gram").toArrow()
+    return np.sort(found["gram"].to_numpy().view(np.uint64))
+
+
+def _runs(crowded: np.ndarray):
+    """Runs of ``LEAST_BYTES`` through crowded anchors: hash and place of each one's first in a slice, and without a hash the spans of all others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in textops.slices(batch, "text", SLICE_BYTES):
+                data, offsets = textops.column_bytes(rows["text"])
+                owner, at, gram, _ = anchors(data, offsets)
+                here = np.isin(gram, crowded)
+                owner, at = owner[here], at[here]
+                first = np.maximum(at - _REACH, 0)
+                count = np.maximum(np.minimum(at, np.diff(offsets)[owner] - LEAST_BYTES) - first + 1, 0)
+                begin = offsets[owner] + first - (np.cumsum(count) - count)
+                start = np.unique(np.repeat(begin, count) + np.arange(count.sum()))
+                own = np.searchsorted(offsets, start, side="right") - 1
+                hashes = window_keys(data, LEAST_BYTES)[start].view(np.int64)
+                ids, keys = (rows[c].to_numpy()[own] for c in ("id", "key"))
+                place = start - offsets[own]
+                order = np.lexsort((place, keys, ids, hashes))
+                new = np.concatenate(([True], np.diff(hashes[order]) != 0))[: len(order)]
+                head = np.empty(len(order), np.int64)
+                head[order] = order[new][np.cumsum(new) - 1]
+                # A row that is repeated as a whole is one document.
+                later = np.flatnonzero((ids != ids[head]) | (keys != keys[head]) | (place != place[head]))
+                apart = (np.diff(own[later]) != 0) | (np.diff(place[later]) > LEAST_BYTES)
+                a = later[np.concatenate(([True], apart))[: len(later)]]
+                b = later[np.concatenate((apart, [True]))[: len(later)]]
+                first = order[new]
+                both = np.concatenate((first, a))
+                ends = np.concatenate((place[first], place[b])) + LEAST_BYTES
+                runs = pa.array(hashes[both], mask=np.arange(len(both)) >= len(first))
+                yield pa.RecordBatch.from_arrays([runs, *map(pa.array, (ids[both], keys[both], place[both], ends))], names=["run", "id", "key", "start", "end"])
+
+    return run
+
+
+def _later_runs(texts: DataFrame, crowded: np.ndarray, path: str) -> DataFrame:
+    """Runs through crowded anchors that also stand earlier."""
+    runs = materialize(texts.mapInArrow(_runs(crowded), "run long, id long, `key` long, start long, end long"), path)
+    place = F.struct("id", "key", "start")
+    firsts = runs.where("run IS NOT NULL").groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    later = runs.join(firsts.select("run", "first"), "run").where(place > F.col("first"))
+    columns = ["id", "key", "start", "end"]
+    return later.select(*columns).unionByName(runs.where("run IS NULL").select(*columns))
+
+
+def _deal(parts: int, crowded: np.ndarray):
+    """Anchors of each slice but for crowded ones, packed by ranges of their hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,6 +254,7 @@ def _deal(parts: int):
                 owner, at, gram, around = anchors(data, offsets)
                 ids, keys = rows["id"].to_numpy(), rows["key"].to_numpy()
                 order = np.argsort(gram)
+                order = order[~np.isin(gram[order], crowded)]
                 owner, at, gram, around = (x[order] for x in (owner, at, gram, around))
                 edges = np.append(np.searchsorted(gram, [(k << 64) // parts for k in range(parts)]), len(gram))
                 out = []
@@ -322,7 +390,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     other columns of ``docs`` as a struct ``row``, with ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and the
     remaining bytes ``rest``, or only their ``rest_sha256`` with ``digest``. A null text is empty. A null id comes first. Rows with equal ids go by
     a hash of their texts, and rows with equal ids and texts are one document, treated alike. A cut may fall inside a
-    multi-byte character. ``docs`` is read three times and should be a stored table.
+    multi-byte character. ``docs`` is read several times and should be a stored table.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "repeats")
@@ -333,8 +401,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"), F.struct(*columns).alias("row"),
     )
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    crowded = crowded_anchors(source.select("id", "key", "text"))
     dealt = source.select("id", "key", "text").mapInArrow(
-        _deal(parts), "part int, gram binary, around binary, at binary, own binary, docs binary"
+        _deal(parts, crowded), "part int, gram binary, around binary, at binary, own binary, docs binary"
     )
     found = materialize(dealt.groupBy("part").applyInArrow(_classes, _FOUND), f"{folder}/anchors")
 
@@ -348,6 +417,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # All of the surroundings of an anchor with an earlier like are repeated, where they are long enough.
     alike = found.where("dup").select("id", "key", F.expr(f"greatest(at - {_REACH}, 0)").alias("start"), F.expr(f"at + {LEAST_BYTES}").alias("end"))
+    if len(crowded):
+        alike = alike.unionByName(_later_runs(source.select("id", "key", "text"), crowded, f"{folder}/runs"))
     spans = spans.unionByName(alike).groupBy("id", "key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     names = ["row", "n_bytes", "n_removed", "n_spans", "rest_sha256" if digest else "rest"]
     kinds = {"rest_sha256": T.StringType(), "rest": T.BinaryType(), "row": source.schema["row"].dataType}

@@ -146,9 +146,10 @@ def test_documents_around_one_passage_link_only_when_similar(spark):
     assert 1 < len({c for _, c in expected.values()}) < 120
 
 
-def test_repeated_passages_equal_a_scan_of_all_windows(docs):
+def _without_repeats(texts):
+    """For each text its size, how much of it is repeated, and the rest, by a scan of all windows."""
     seen, expected = set(), {}
-    for i, text in sorted(_texts(docs).items()):
+    for i, text in sorted(texts.items()):
         data = text.encode()
         gone = np.zeros(len(data), bool)
         for k in range(len(data) - 99):
@@ -156,8 +157,22 @@ def test_repeated_passages_equal_a_scan_of_all_windows(docs):
             gone[k : k + 100] |= window in seen
             seen.add(window)
         expected[i] = (len(data), int(gone.sum()), bytes(np.frombuffer(data, np.uint8)[~gone]))
+    return expected
+
+
+def test_repeated_passages_equal_a_scan_of_all_windows(docs):
     got = {r.row.doc_id: (r.n_bytes, r.n_removed, bytes(r.rest)) for r in repeats.remove_repeats(docs).collect()}
-    assert got == expected
+    assert got == _without_repeats(_texts(docs))
+
+
+def test_a_line_amid_ever_other_text_is_dealt_on(spark):
+    # Made-up documents: one licence line in each, with other text on both sides.
+    rng, line = random.Random(8), "Permission is granted to copy this made-up text, in whole or in part, as long as this line stays where it is. "
+    texts = {i: f"{rng.getrandbits(300):x} {line}{rng.getrandbits(300):x}" for i in range(6000)}
+    made = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    assert len(repeats.crowded_anchors(made.selectExpr("doc_id AS id", "xxhash64(text) AS key", "text")))
+    got = {r.row.doc_id: (r.n_bytes, r.n_removed, bytes(r.rest)) for r in repeats.remove_repeats(made).collect()}
+    assert got == _without_repeats(texts)
 
 
 def test_maximal_repeats_have_all_occurrences():
