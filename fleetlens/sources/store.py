@@ -11,10 +11,9 @@ On disk the store is a folder with two layers:
 
 Writing a batch overwrites exactly its own ``(writer, batch_id)`` folder, so a
 replayed micro-batch or a re-run merge leaves the store unchanged. Reading
-takes, per ``(db, hash_key, field)``, the value from the newest layer: the log
-over the base, and within a writer the highest batch id. Each field has one
-writer, so batch ids of different writers never need comparing; when two
-writers do share a field, the writer name breaks the tie deterministically.
+takes, per ``(db, hash_key, field)``, the value written last, whichever writer
+it came from. The time of a write is that of its file; the base keeps it for every
+value, so that a compaction never puts an older value over a newer one.
 
 The read is one aggregation with a map-side partial step (``max_by``), not a
 join: merging new records into a large store costs one shuffle of the records
@@ -28,6 +27,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.schemas import STORE_COLUMNS, STORE_EXPORT, STORE_RECORD
 from fleetlens.session import materialize
@@ -38,6 +38,9 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 _WRITER_NAME = re.compile(r"^[A-Za-z0-9_.-]+$")
 
+_BASE = T.StructType([*STORE_RECORD.fields, T.StructField("written_at", T.TimestampType())])
+_LOG = T.StructType([*STORE_RECORD.fields, T.StructField("writer", T.StringType()), T.StructField("batch_id", T.LongType())])
+
 
 def typed_value(value: Column | str) -> tuple[Column, Column]:
     """``(value_text, value_num)`` for a text value: numbers go to ``value_num``."""
@@ -97,8 +100,8 @@ class KeyedStore:
         log/writer=<w>/batch_id=<n>/     fields writer w set in its batch n
 
     A version counts once its marks are written. Reads take the newest
-    version's base plus the log batches after its marks; the marks become
-    partition filters, so folded batches are never listed or read again.
+    version's base plus the folders of the log batches after its marks, so the files of
+    folded batches are never listed or read again.
     Compaction folds the log into a new version and deletes nothing.
     """
 
@@ -146,7 +149,8 @@ class KeyedStore:
     def _write_version(self, recs: DataFrame, marks: dict[str, int]) -> int:
         done = self.versions()
         version = (done[-1] + 1) if done else 0
-        recs.select(*STORE_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/base/v={version}")
+        written = "written_at" if "written_at" in recs.columns else F.lit(None).cast("timestamp").alias("written_at")
+        recs.select(*STORE_COLUMNS, written).write.mode("overwrite").parquet(f"{self.root}/base/v={version}")
         jpath, fs = self._fs_path(f"{self.root}/marks/v={version}.json")
         out = fs.create(jpath, True)
         try:
@@ -171,59 +175,49 @@ class KeyedStore:
         path = f"{self.log_path}/writer={writer}/batch_id={int(batch_id)}"
         recs.select(*STORE_COLUMNS).write.mode("overwrite").parquet(path)
 
-    @staticmethod
-    def _version(layer: int, writer: Column, batch_id: Column) -> Column:
-        # Newest first when compared as a struct: layer, then writer, then batch.
-        return F.struct(
-            F.lit(layer).alias("layer"),
-            writer.cast("string").alias("writer"),
-            batch_id.cast("long").alias("batch_id"),
-        )
-
-    @staticmethod
-    def _after(marks: dict[str, int], upto: dict[str, int] | None = None) -> Column:
-        """Log rows newer than ``marks`` (and, when given, no newer than ``upto``)."""
-        cond = F.lit(True)
-        for w, n in marks.items():
-            cond = cond & ~((F.col("writer") == w) & (F.col("batch_id") <= n))
-        if upto is not None:
-            keep = F.lit(False)
-            for w, n in upto.items():
-                keep = keep | ((F.col("writer") == w) & (F.col("batch_id") <= n))
-            cond = cond & keep
-        return cond
-
-    def _layers(self, upto: dict[str, int] | None = None) -> DataFrame:
+    def _names(self, path: str) -> list[str]:
+        jpath, fs = self._fs_path(path)
+        return [st.getPath().getName() for st in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+    def _batches(self) -> dict[str, list[int]]:
+        """Numbers of the batches in the log, by writer."""
+        writers = [n[len("writer="):] for n in self._names(self.log_path) if n.startswith("writer=")]
+        return {
+            w: [int(n[len("batch_id="):]) for n in self._names(f"{self.log_path}/writer={w}") if n.startswith("batch_id=")]
+            for w in writers
+        }
+
+    def _writes(self, batches: dict[str, list[int]]) -> DataFrame:
+        """The newest base and the given log batches that it doesn't hold yet, each value with the time of its write."""
         done = self.versions()
         version = done[-1] if done else None
-        parts = []
-        if version is not None:
-            base = self.spark.read.schema(STORE_RECORD).parquet(f"{self.root}/base/v={version}")
-            parts.append(base.select(*STORE_COLUMNS, self._version(0, F.lit(""), F.lit(-1)).alias("version")))
-        if self._exists(self.log_path):
-            log = self.spark.read.option("basePath", self.log_path).parquet(self.log_path)
-            log = log.where(self._after(self._marks(version), upto))
-            parts.append(
-                log.select(*STORE_COLUMNS, self._version(1, F.col("writer"), F.col("batch_id")).alias("version"))
-            )
-        if not parts:
-            empty = self.spark.createDataFrame([], STORE_RECORD)
-            return empty.select(*STORE_COLUMNS, self._version(0, F.lit(""), F.lit(-1)).alias("version"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        marks = self._marks(version)
+        no_time = F.timestamp_seconds(F.lit(0))
+        if version is None:
+            base = self.spark.createDataFrame([], _BASE)
+        else:
+            base = self.spark.read.schema(_BASE).parquet(f"{self.root}/base/v={version}")
+        writes = base.select(
+            *STORE_COLUMNS, F.struct(F.coalesce("written_at", no_time).alias("at"), F.lit(-1).cast("long").alias("batch_id"), F.lit("").alias("writer")).alias("write")
+        )
+        paths = [f"{self.log_path}/writer={w}/batch_id={n}" for w, numbers in batches.items() for n in numbers if n > marks.get(w, -1)]
+        if not paths:
+            return writes
+        log = self.spark.read.schema(_LOG).option("basePath", self.log_path).parquet(*paths)
+        return writes.unionByName(
+            log.select(*STORE_COLUMNS, F.struct(F.col("_metadata.file_modification_time").alias("at"), "batch_id", "writer").alias("write"))
+        )
 
     @staticmethod
-    def _latest(layers: DataFrame) -> DataFrame:
-        latest = layers.groupBy("db", "hash_key", "field").agg(
-            F.max_by(F.struct("value_text", "value_num"), "version").alias("v")
+    def _latest(writes: DataFrame) -> DataFrame:
+        latest = writes.groupBy("db", "hash_key", "field").agg(
+            F.max_by(F.struct("value_text", "value_num", F.col("write.at").alias("written_at")), "write").alias("v")
         )
-        return latest.select("db", "hash_key", "field", "v.value_text", "v.value_num")
+        return latest.select("db", "hash_key", "field", "v.*")
 
     def read(self) -> DataFrame:
-        """Current records: one row per ``(db, hash_key, field)``, newest write wins."""
-        return self._latest(self._layers())
+        """Current records: one row per ``(db, hash_key, field)``, the last write wins."""
+        return self._latest(self._writes(self._batches())).drop("written_at")
 
     def compact(self) -> int:
         """Fold the log into a new base version; returns the version.
@@ -233,16 +227,11 @@ class KeyedStore:
         that rewrite. Run compactions one at a time, e.g. from a scheduler;
         writers may keep writing meanwhile.
         """
-        if not self._exists(self.log_path):
-            done = self.versions()
-            return done[-1] if done else self._write_version(self.read(), {})
-        log = self.spark.read.option("basePath", self.log_path).parquet(self.log_path)
-        newest = {r.writer: int(r.n) for r in log.groupBy("writer").agg(F.max("batch_id").alias("n")).collect()}
         done = self.versions()
         marks = self._marks(done[-1] if done else None)
-        upto = {w: max(n - 1, marks.get(w, -1)) for w, n in newest.items()}
-        folded = self._latest(self._layers(upto))
-        return self._write_version(folded, {**marks, **upto})
+        older = {w: sorted(numbers)[:-1] for w, numbers in self._batches().items()}
+        upto = {w: max([marks.get(w, -1), *numbers]) for w, numbers in older.items()}
+        return self._write_version(self._latest(self._writes(older)), {**marks, **upto})
 
 
 def current_writes(writes: DataFrame) -> DataFrame:
@@ -274,30 +263,40 @@ def push_to_external(recs: DataFrame, connect, batch_size: int = 500) -> None:
     """Write store records to an external key-value store from the executors.
 
     ``connect(db)`` must return a client with ``hset(key, mapping=dict)``,
-    the shape of a Redis hash client, opened on each executor. Records are
+    the shape of a Redis hash client, opened on each executor and closed there if it
+    has a ``close``. Records are
     grouped per key inside each partition and sent as one ``hset`` per key,
     at most ``batch_size`` fields at a time; nothing passes through the
     driver. Numbers are sent as their text, like the store's export format.
     The write sets the given fields and leaves the others, so repeating it
     (a replayed micro-batch) is harmless.
     """
-    grouped = recs.groupBy("db", "hash_key").agg(
-        F.collect_list(F.struct("field", "value_text", "value_num")).alias("fields")
-    )
+    text = F.coalesce("value_text", F.col("value_num").cast("string"))
+    grouped = recs.where(text.isNotNull()).groupBy("db", "hash_key").agg(F.collect_list(F.struct("field", text.alias("value"))).alias("fields"))
 
     def send(rows):
         clients = {}
-        for row in rows:
-            client = clients.get(row.db)
-            if client is None:
-                client = clients[row.db] = connect(row.db)
-            mapping = {}
-            for f in row.fields:
-                mapping[f.field] = f.value_text if f.value_text is not None else repr(f.value_num)
-                if len(mapping) >= batch_size:
-                    client.hset(row.hash_key, mapping=mapping)
-                    mapping = {}
-            if mapping:
-                client.hset(row.hash_key, mapping=mapping)
+        try:
+            for row in rows:
+                if row.db not in clients:
+                    clients[row.db] = connect(row.db)
+                for at in range(0, len(row.fields), batch_size):
+                    clients[row.db].hset(row.hash_key, mapping=dict(row.fields[at : at + batch_size]))
+        finally:
+            for client in clients.values():
+                getattr(client, "close", lambda: None)()
 
     grouped.foreachPartition(send)
+
+
+class ExternalStore:
+    """An external key-value store with the ``write_batch`` of :class:`KeyedStore`, for jobs that keep one up to date.
+
+    ``connect`` is that of :func:`push_to_external`. A replayed batch sets the same fields to the same values again.
+    """
+
+    def __init__(self, connect):
+        self.connect = connect
+
+    def write_batch(self, recs: DataFrame, writer: str, batch_id: int) -> None:
+        push_to_external(recs, self.connect)

@@ -20,7 +20,9 @@ batch. No metric drops a row as late.
 
 Store writes go through :class:`fleetlens.sources.store.KeyedStore`, one
 folder per writer and batch, overwritten on replay, so a restarted query
-neither loses nor double-counts a batch.
+neither loses nor double-counts a batch. :class:`fleetlens.sources.store.ExternalStore`
+takes its place when an external key-value store is to be kept up to date: there a replay sets
+the same fields to the same values.
 
 The metric queries should read typed enriched pings (the lake, or the
 enriched topic landed once as a typed table), so that several queries over
@@ -36,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens.functions.timeutil import bucket_key, time_bucket
 from fleetlens.operators import metrics, proximity
 from fleetlens.schemas import DB_BUCKETS, DB_LOCATIONS, DB_VEHICLES
-from fleetlens.sources.store import KeyedStore, records
+from fleetlens.sources.store import ExternalStore, KeyedStore, records
 from fleetlens.streaming.state import trailing_avg_speed_stream
 
 
@@ -108,19 +110,29 @@ def start_all(
         for name, df, fn, mode in plan
     ]
     if available_now:
-        for q in queries:
-            q.awaitTermination()
+        await_all(queries)
     return queries
 
 
-def _field_writer(store: KeyedStore, writer: str, db: int, key: str, fields: dict, shape=None):
+def await_all(queries: list[StreamingQuery], seconds: float = 0.5) -> None:
+    """Wait until every query has ended. When one fails, the others are stopped and its error is raised."""
+    running = list(queries)
+    try:
+        while running:
+            running = [q for q in running if not q.awaitTermination(seconds)]
+    finally:
+        for q in running:
+            q.stop()
+
+
+def _field_writer(store: KeyedStore | ExternalStore, writer: str, db: int, key: str, fields: dict, shape=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = shape(batch) if shape else batch
         store.write_batch(records(db, key, fields, rows), writer, batch_id)
     return write
 
 
-def _counts_writer(store: KeyedStore, locations: DataFrame):
+def _counts_writer(store: KeyedStore | ExternalStore, locations: DataFrame):
     index = proximity.CircleIndex(locations, keep=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -132,7 +144,7 @@ def _counts_writer(store: KeyedStore, locations: DataFrame):
     return write
 
 
-def store_metrics_plan(enriched: DataFrame, locations: DataFrame | None, store: KeyedStore) -> list:
+def store_metrics_plan(enriched: DataFrame, locations: DataFrame | None, store: KeyedStore | ExternalStore) -> list:
     """The store metrics as ``(name, frame, batch_fn, mode)``; location counts only when places are given."""
     plan = [
         ("total_distance", running_totals(enriched),
@@ -151,7 +163,7 @@ def store_metrics_plan(enriched: DataFrame, locations: DataFrame | None, store:
     return plan
 
 
-def vehicle_summary_plan(enriched: DataFrame, store: KeyedStore) -> list:
+def vehicle_summary_plan(enriched: DataFrame, store: KeyedStore | ExternalStore) -> list:
     """Three writers of one vehicle record: distance, all-time mean, trailing mean."""
     return [
         ("total_distance", running_totals(enriched),
@@ -170,7 +182,7 @@ def vehicle_summary_plan(enriched: DataFrame, store: KeyedStore) -> list:
 def start_store_metrics(
     enriched: DataFrame,
     locations: DataFrame,
-    store: KeyedStore,
+    store: KeyedStore | ExternalStore,
     checkpoint_root: str,
     available_now: bool = False,
 ) -> list[StreamingQuery]:

@@ -86,3 +86,33 @@ def test_compaction_keeps_current_values_and_later_writes_still_win(spark, scrat
     assert after[(0, "V1", "speed_5m_average")] == (None, 7.0)
     store.compact()
     assert _rows(store.read()) == after
+
+
+def test_last_write_of_a_shared_field_wins_before_and_after_compaction(spark, scratch):
+    store = KeyedStore(spark, f"{scratch}/store")
+
+    def write(writer, batch_id, value, field="total_distance_km"):
+        df = spark.createDataFrame([("V1", value)], "vehicle_id string, x double")
+        store.write_batch(records(0, "vehicle_id", {field: "x"}, df), writer, batch_id)
+
+    write("zeta", 0, 1.0)
+    write("alpha", 0, 2.0)
+    write("alpha", 1, 7.0, "speed_5m_average")
+    expected = {(0, "V1", "total_distance_km"): (None, 2.0), (0, "V1", "speed_5m_average"): (None, 7.0)}
+    assert _rows(store.read()) == expected
+    # Compaction folds alpha's first batch, while the older write of zeta stays in the log.
+    store.compact()
+    assert _rows(store.read()) == expected
+    write("zeta", 1, 3.0)
+    assert _rows(store.read())[(0, "V1", "total_distance_km")] == (None, 3.0)
+
+
+def test_reads_touch_no_folded_batch(spark, scratch):
+    store = KeyedStore(spark, f"{scratch}/store")
+    for i in range(4):
+        df = spark.createDataFrame([("V1", float(i))], "vehicle_id string, x double")
+        store.write_batch(records(0, "vehicle_id", {"total_distance_km": "x"}, df), "distance", i)
+    store.compact()
+    read = store._writes(store._batches()).inputFiles()
+    assert {f.split("/log/")[1].rsplit("/", 1)[0] for f in read if "/log/" in f} == {"writer=distance/batch_id=3"}
+    assert _rows(store.read()) == {(0, "V1", "total_distance_km"): (None, 3.0)}
