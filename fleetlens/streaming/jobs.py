@@ -16,23 +16,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.codec import decode_raw
+from fleetlens.functions.codec import decode_enriched, decode_raw
 from fleetlens.functions.timeutil import parse_bucket_key
 from fleetlens.operators import metrics, proximity
-from fleetlens.plans.pipelines import enriched_from_topic
+from fleetlens.operators.enrich import enrich_pings
+from fleetlens.plans.pipelines import enriched_from_topic, pings_from_messages
 from fleetlens.schemas import RAW_FIELDS
-from fleetlens.sources.messages import read_locations, stream_landed
-from fleetlens.sources.store import KeyedStore
+from fleetlens.session import materialize, run_folder
+from fleetlens.sources.messages import read_landed, read_locations, stream_landed
+from fleetlens.sources.store import ExternalStore, KeyedStore
 from fleetlens.streaming import consumer, enricher
 from fleetlens.streaming.sinks import UpsertLog
 from fleetlens.streaming.state import trailing_avg_speed_stream
 
 
-def _enriched(spark: SparkSession, topic: str, files_per_batch: int) -> DataFrame:
+def _enriched(spark: SparkSession, topic: str, files_per_batch: int | None) -> DataFrame:
     return enriched_from_topic(stream_landed(spark, topic, files_per_batch))
 
 
-def _typed_enriched(spark: SparkSession, topic: str, root: str, files_per_batch: int) -> DataFrame:
+def _typed_enriched(spark: SparkSession, topic: str, root: str, files_per_batch: int | None) -> DataFrame:
     """Land the topic's valid enriched pings once as a typed table, and stream that table.
 
     Jobs that run several queries over the same topic read this instead of
@@ -63,6 +65,40 @@ def enrich_stream_job(spark: SparkSession, raw_topic: str, root: str, files_per_
     return enricher.read_lake(spark, f"{root}/lake")
 
 
+def enriched_sinks_job(spark: SparkSession, raw_topic: str, root: str, files_per_batch: int = 1) -> DataFrame:
+    """Run the enricher, and return what each of its sinks holds: ``sink`` is "lake" or "topic", then the six fields."""
+    lake = enrich_stream_job(spark, raw_topic, root, files_per_batch)
+    messages = spark.read.schema("msg_key binary, msg_value binary").parquet(f"{root}/enriched_topic")
+    published = decode_enriched(messages, keep=())
+    return lake.select(F.lit("lake").alias("sink"), "*").unionByName(published.select(F.lit("topic").alias("sink"), "*"))
+
+
+def lake_repair_job(spark: SparkSession, raw_topic: str, root: str, files_per_batch: int = 1) -> DataFrame:
+    """Run the enricher, then add the pairs that its lake lacks, found by a batch run over the same messages."""
+    enrich_stream_job(spark, raw_topic, root, files_per_batch)
+    pings = materialize(pings_from_messages(read_landed(spark, raw_topic)), f"{run_folder(spark, 'lake-repair')}/pings")
+    enricher.repair_lake(enrich_pings(pings), f"{root}/lake")
+    return enricher.read_lake(spark, f"{root}/lake")
+
+
+def fleet_live_job(
+    spark: SparkSession, raw_topic: str, locations_path: str, root: str, connect, files_per_batch: int = 1
+) -> None:
+    """The whole system: raw topic to lake and enriched topic, and from that topic all four metrics into an external store.
+
+    ``connect(db)`` opens a client of the store on an executor, see :func:`fleetlens.sources.store.push_to_external`.
+    """
+    raw = stream_landed(spark, raw_topic, files_per_batch)
+    enricher.run_enricher(raw, f"{root}/lake", f"{root}/enriched_topic", f"{root}/checkpoints")
+    consumer.start_store_metrics(
+        _typed_enriched(spark, f"{root}/enriched_topic", root, None),
+        read_locations(spark, locations_path),
+        ExternalStore(connect),
+        f"{root}/checkpoints/metrics",
+        available_now=True,
+    )
+
+
 def stream_decode_raw_job(spark: SparkSession, raw_topic: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Land the raw topic as a typed ping table, each message exactly once (file sink)."""
     typed = decode_raw(stream_landed(spark, raw_topic, files_per_batch))

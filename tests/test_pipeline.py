@@ -32,7 +32,7 @@ def test_pipeline_fans_out_to_lake_topic_and_store(spark, scratch):
         .write.parquet(locs_path)
     queries = start_pipeline(
         stream_landed(spark, topic), read_locations(spark, locs_path),
-        f"{scratch}/lake", f"{scratch}/topic", f"{scratch}/store", f"{scratch}/ckpt", processing_time="1 second",
+        f"{scratch}/lake", f"{scratch}/topic", KeyedStore(spark, f"{scratch}/store"), f"{scratch}/ckpt", processing_time="1 second",
     )
     try:
         # The lake first; the topic and the metrics read what it committed.
