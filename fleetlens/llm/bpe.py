@@ -23,6 +23,7 @@ import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.llm import textops
@@ -31,6 +32,8 @@ from fleetlens.llm import textops
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SLICE_BYTES = 4 << 20
+# Text whose words are encoded together. Its distinct words fit into a task's memory many times over.
+RANGE_BYTES = 8 << 20
 _OTHER, _SPACE, _LETTER, _NUMBER = range(4)
 
 Encoder = Callable[[list[bytes]], list[list[int]]]
@@ -120,6 +123,12 @@ def unpack(packed: bytes | pa.Buffer) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
+def count_ranges(docs: DataFrame, text_col: str, range_bytes: int = RANGE_BYTES) -> int:
+    """Into how many ranges the words of all texts are dealt: one for each ``range_bytes``, and one for each shuffle partition at least."""
+    total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // range_bytes))
+
+
 def _ipc(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema) as out:
@@ -203,6 +212,8 @@ def _encode_words(encoder: Callable[[], Encoder]) -> Callable[[pa.Table], pa.Tab
 
 def _reassemble(finish: Finish) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(texts: pa.Table, words: pa.Table) -> pa.Table:
+        # Workers live on between groups, and what they once held would stay with them.
+        pa.default_memory_pool().release_unused()
         parts = [[unpack(x) for x in words[c].to_pylist()] for c in ("codes", "n_ids", "ids")]
         codes, n_ids, ids = (np.concatenate(p) if p else np.empty(0, np.int64) for p in parts)
         ordered = np.argsort(codes)
@@ -244,10 +255,9 @@ def encode(
     named as the added ones are replaced. ``docs`` is read twice and has to be the same both times, as a
     stored table is; otherwise an error tells.
     """
-    spark = docs.sparkSession
     new = T.StructType.fromDDL(added)
     keep = [c for c in (docs.columns if keep is None else keep) if c not in new.names]
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or count_ranges(docs, text_col)
     words = _slices(docs, text_col, keep, (_WORDS,), buckets)
     ids = words.groupBy("bucket").applyInArrow(_encode_words(encoder), _CODED)
     texts = _slices(docs, text_col, keep, (_TEXTS,), buckets)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import textops
-from fleetlens.llm.bpe import pack, unpack
+from fleetlens.llm.bpe import count_ranges, pack, unpack
 from fleetlens.llm.graph import whole_groups
 from fleetlens.session import materialize, run_folder
 
@@ -326,6 +326,7 @@ _LEARNED = ["size", "tokens", "distinct", "weights", "ones", "seen"]
 
 def _score(mixer: Broadcast, tokens: int, distinct: int):
     def run(group: pa.Table, answers: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         words, places = _distinct(group)
         number, times = words["number"].to_numpy(), words["times"].to_numpy()
         seen = np.bincount(number, times)[number]
@@ -372,7 +373,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     frequent = frequent.groupBy("word").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "word").limit(COMMON_WORDS)
     common = np.sort(frequent.toArrow()["word"].to_numpy().view(np.uint64))
 
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = count_ranges(source, "text")
     kinds = ", ".join(f"{c} binary" for c in _DEALT.names[2:])
     dealt = materialize(source.mapInArrow(_deal(common, parts), f"slice long, part int, {kinds}"), f"{folder}/dealt")
     ranges = dealt.where("part >= 0").drop("docs")

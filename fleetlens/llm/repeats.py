@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.llm import textops
-from fleetlens.llm.bpe import pack, unpack
 from fleetlens.llm.graph import whole_groups
 from fleetlens.session import materialize, run_folder
 
@@ -244,30 +243,31 @@ def _later_runs(texts: DataFrame, crowded: np.ndarray, path: str) -> DataFrame:
     return later.select(*columns).unionByName(runs.where("run IS NULL").select(*columns))
 
 
-def _deal(parts: int, crowded: np.ndarray):
-    """Anchors of each slice but for crowded ones, packed by ranges of their hash."""
+_PLACE = ["id", "key", "at"]
+_ANCHOR = "gram long, around long, id long, `key` long, at long, dup boolean, deal long"
+
+
+def _anchor_rows(crowded: np.ndarray):
+    """Anchors of each slice but for crowded ones, with the hash of their surroundings.
+
+    Of equal surroundings in one slice only the first are to be compared with other slices. The others are known to be repeated,
+    so they are dealt out by their place, and an anchor with very many occurrences burdens no single task.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in textops.slices(batch, "text", SLICE_BYTES):
-                data, offsets = textops.column_bytes(rows["text"])
-                owner, at, gram, around = anchors(data, offsets)
-                ids, keys = rows["id"].to_numpy(), rows["key"].to_numpy()
-                order = np.argsort(gram)
-                order = order[~np.isin(gram[order], crowded)]
-                owner, at, gram, around = (x[order] for x in (owner, at, gram, around))
-                edges = np.append(np.searchsorted(gram, [(k << 64) // parts for k in range(parts)]), len(gram))
-                out = []
-                for part, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-                    if b > a:
-                        some, own = np.unique(owner[a:b], return_inverse=True)
-                        out.append((part, gram[a:b].tobytes(), around[a:b].tobytes(), pack(at[a:b]),
-                                    pack(own), np.stack((ids[some], keys[some])).tobytes()))
-                if out:
-                    kinds = (pa.int32(), *[pa.binary()] * 5)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=["part", "gram", "around", "at", "own", "docs"]
-                    )
+                owner, at, gram, around = anchors(*textops.column_bytes(rows["text"]))
+                some = ~np.isin(gram, crowded)
+                owner, at, gram, around = (x[some] for x in (owner, at, gram, around))
+                found = np.stack((gram.view(np.int64), around.view(np.int64), rows["id"].to_numpy()[owner], rows["key"].to_numpy()[owner], at))
+                found = found[:, np.lexsort(found[::-1])]
+                differs = np.column_stack((np.ones((5, 1), bool), found[:, 1:] != found[:, :-1]))[:, : found.shape[1]]
+                # A row that is repeated as a whole is one document.
+                found, differs = found[:, differs.any(0)], differs[:, differs.any(0)]
+                dup = ~differs[:2].any(0)
+                deal = np.where(dup, textops.mix(found[2].view(np.uint64) + found[4].view(np.uint64)).view(np.int64), found[0])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (*found, dup, deal))], names=["gram", "around", *_PLACE, "dup", "deal"])
 
     return run
 
@@ -275,28 +275,35 @@ def _deal(parts: int, crowded: np.ndarray):
 _FOUND = "id long, `key` long, at long, gram long, dup boolean"
 
 
-def _classes(table: pa.Table) -> pa.Table:
-    """Of one range of anchors: those whose surroundings stand earlier too, and the first of each kind to look at closer."""
-    gram, around = (np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table[c]]) for c in ("gram", "around"))
-    at = np.concatenate([unpack(x.as_buffer()) for x in table["at"]])
-    docs = []
-    for own, listed in zip(table["own"], table["docs"]):
-        docs.append(np.frombuffer(listed.as_buffer(), np.int64).reshape(2, -1)[:, unpack(own.as_buffer())])
-    ids, keys = np.concatenate(docs, 1)
-    # Most anchors occur once and need no full sort.
-    several = textops.found_twice(gram)
-    gram, around, at, ids, keys = (x[several] for x in (gram, around, at, ids, keys))
-    order = np.lexsort((at, keys, ids, around, gram))
-    gram, around, at, ids, keys = (x[order] for x in (gram, around, at, ids, keys))
-    new_gram = np.concatenate(([True], gram[1:] != gram[:-1]))[: len(gram)]
-    new = new_gram | np.concatenate(([True], around[1:] != around[:-1]))[: len(gram)]
-    # A row that is repeated as a whole is one document.
-    same = ~new & np.concatenate(([False], (at[1:] == at[:-1]) & (ids[1:] == ids[:-1]) & (keys[1:] == keys[:-1])))[: len(gram)]
-    kinds = np.bincount(np.cumsum(new_gram) - 1, new).astype(np.int64) if len(gram) else np.empty(0, np.int64)
-    mixed = kinds[np.cumsum(new_gram) - 1] > 1 if len(gram) else np.empty(0, bool)
-    keep = (~new & ~same) | (new & mixed)
-    columns = (ids, keys, at, gram.view(np.int64), ~new)
-    return pa.table([pa.array(c[keep]) for c in columns], names=["id", "key", "at", "gram", "dup"])
+def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchors whose surroundings stand earlier too, and the first of each kind of surroundings to look at closer.
+
+    Rows come in order, repeated ones last, and pass through; of the anchor at hand only its first place is kept.
+    """
+    last, kinds, first = None, 0, np.empty((5, 0), np.int64)
+    for batch in batches:
+        dup = batch["dup"].to_numpy(zero_copy_only=False)
+        rows = np.stack([batch[c].to_numpy() for c in ("gram", "around", *_PLACE)])
+        known, rows = rows[:, dup], rows[:, ~dup]
+        closer = np.empty((5, 0), np.int64)
+        if rows.shape[1]:
+            differs = rows != np.column_stack((~rows[:, 0] if last is None else last, rows[:, :-1]))
+            new = differs[:2].any(0)
+            # Anchors by number; 0 is the one that the rows before ended with.
+            number = np.cumsum(differs[0])
+            count = np.bincount(number, new, number[-1] + 1)
+            count[0] += kinds
+            closer = rows[:, new & (count[number] > 1)]
+            if count[0] > 1:
+                closer, first = np.column_stack((first, closer)), first[:, :0]
+            known = np.column_stack((rows[:, ~new & differs.any(0)], known))
+            if number[-1]:
+                at = np.flatnonzero(differs[0])[-1]
+                first = rows[:, at : at + 1] if count[-1] == 1 else rows[:, :0]
+            last, kinds = rows[:, -1], count[-1]
+        both = np.column_stack((closer, known))
+        columns = (*both[2:], both[0], np.arange(both.shape[1]) >= closer.shape[1])
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=[*_PLACE, "gram", "dup"])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -400,12 +407,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"),
         F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"), F.struct(*columns).alias("row"),
     )
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     crowded = crowded_anchors(source.select("id", "key", "text"))
-    dealt = source.select("id", "key", "text").mapInArrow(
-        _deal(parts, crowded), "part int, gram binary, around binary, at binary, own binary, docs binary"
-    )
-    found = materialize(dealt.groupBy("part").applyInArrow(_classes, _FOUND), f"{folder}/anchors")
+    dealt = source.select("id", "key", "text").mapInArrow(_anchor_rows(crowded), _ANCHOR).repartition("deal").drop("deal")
+    dealt = dealt.sortWithinPartitions("dup", "gram", "around", *_PLACE)
+    found = materialize(dealt.mapInArrow(_classes, _FOUND), f"{folder}/anchors")
 
     closer = found.where("NOT dup").groupBy("id", "key").agg(F.collect_list(F.struct("at", "gram")).alias("found"))
     # Both joins take the texts with the same columns and in the same partitions, so they are shuffled once.

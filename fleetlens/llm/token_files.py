@@ -29,7 +29,7 @@ from fleetlens.session import materialize, run_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 SHARD_DOCUMENTS = 8192
-FILE_TOKENS = 1 << 22
+FILE_TOKENS = 1 << 21
 BLOCK_BITS = 512
 _COUNTS = np.array([bin(b).count("1") for b in range(256)], np.uint8)
 
@@ -174,6 +174,7 @@ def _build_files(key: str, bits: int) -> Callable[[Iterator[pa.RecordBatch]], It
         keys, parts, size, shard, part, kind = [], [], 0, None, 0, None
 
         def file() -> pa.RecordBatch:
+            pa.default_memory_pool().release_unused()
             matrix = WaveletMatrix.build(np.concatenate(parts), bits)
             row = {
                 "shard": shard, "part": part, "n_tokens": matrix.length, "keys": keys, "lengths": [len(p) for p in parts],

@@ -175,6 +175,34 @@ def test_a_line_amid_ever_other_text_is_dealt_on(spark):
     assert got == _without_repeats(texts)
 
 
+def test_anchors_are_told_apart_alike_however_their_rows_are_cut():
+    rng = np.random.default_rng(3)
+    rows = np.unique(rng.integers(0, 4, (4, 400)), axis=1)
+    rows = np.stack((rows[0], rows[1], rows[2], rows[2] % 2, rows[3])).astype(np.int64)
+    rows = rows[:, np.lexsort(rows[::-1])]
+    rows[0, -40:], rows[1, -40:] = 9, np.repeat([1, 2], 20)
+    names = ["gram", "around", "id", "key", "at"]
+
+    def found(cuts):
+        batches = [pa.RecordBatch.from_arrays([*map(pa.array, part), pa.array(np.zeros(part.shape[1], bool))], names=[*names, "dup"])
+                   for part in np.split(rows, cuts, axis=1)]
+        return sorted(str(r) for b in repeats._classes(iter(batches)) for r in b.to_pylist())
+
+    firsts, kinds = {}, collections.defaultdict(set)
+    for gram, around, *place in rows.T.tolist():
+        kinds[gram].add(around)
+        firsts.setdefault((gram, around), place)
+    expected = [dict(zip(("id", "key", "at", "gram", "dup"), (*place, gram, place != firsts[gram, around])))
+                for gram, around, *place in rows.T.tolist() if place != firsts[gram, around] or len(kinds[gram]) > 1]
+    for cuts in ([], [1, 2, 3, 50, 51], sorted(rng.integers(0, rows.shape[1], 60).tolist()), list(range(rows.shape[1]))):
+        assert found(cuts) == sorted(map(str, expected))
+
+
+def test_ranges_of_words_follow_the_amount_of_text(docs):
+    total = sum(len(t.encode()) for t in _texts(docs).values())
+    assert bpe.count_ranges(docs, "text", 100) == -(-total // 100) > 4 and bpe.count_ranges(docs, "text") == 4
+
+
 def test_maximal_repeats_have_all_occurrences():
     text = np.frombuffer(b"xabcdeyabcdezabcd", np.uint8)
     found = {(n, tuple(sorted(at))) for n, at in repeats.maximal_repeats(text, np.full(len(text), len(text)), 3, 32)}
