@@ -35,8 +35,9 @@ SLICE_BYTES = 1 << 20
 _REACH = LEAST_BYTES - GRAM
 # Bytes of surroundings in one suffix array; a single anchor's occurrences always stay together.
 ARRAY_BYTES = 1 << 20
-# From about so many different surroundings an anchor is dealt on; they are counted in a share of the texts.
-CROWD, CROWD_SHARE = 4096, 16
+# From about so many different surroundings an anchor is dealt on; they are counted in a share of the texts. Up to
+# this number they make a suffix array of under 3 MB of text, which costs less than dealing out each of their runs.
+CROWD, CROWD_SHARE = 16384, 16
 # Masks of the bytes past the first 0 to 8 of a big-endian word.
 _LAST_BYTES = np.array([(1 << 8 * (8 - k)) - 1 for k in range(9)], np.uint64)
 _BYTE_STEPS = np.array([1 << 8 * k for k in range(1, 8)], np.uint64)

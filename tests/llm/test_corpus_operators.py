@@ -165,7 +165,8 @@ def test_repeated_passages_equal_a_scan_of_all_windows(docs):
     assert got == _without_repeats(_texts(docs))
 
 
-def test_a_line_amid_ever_other_text_is_dealt_on(spark):
+def test_a_line_amid_ever_other_text_is_dealt_on(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 4096)
     # Made-up documents: one licence line in each, with other text on both sides.
     rng, line = random.Random(8), "Permission is granted to copy this made-up text, in whole or in part, as long as this line stays where it is. "
     texts = {i: f"{rng.getrandbits(300):x} {line}{rng.getrandbits(300):x}" for i in range(6000)}
@@ -181,6 +182,7 @@ def test_anchors_are_told_apart_alike_however_their_rows_are_cut():
     rows = np.stack((rows[0], rows[1], rows[2], rows[2] % 2, rows[3])).astype(np.int64)
     rows = rows[:, np.lexsort(rows[::-1])]
     rows[0, -40:], rows[1, -40:] = 9, np.repeat([1, 2], 20)
+    rows = np.unique(rows, axis=1)
     names = ["gram", "around", "id", "key", "at"]
 
     def found(cuts):
