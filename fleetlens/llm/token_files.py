@@ -17,7 +17,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -161,7 +160,7 @@ def shard_bounds(docs: DataFrame, key: str, documents: int = SHARD_DOCUMENTS) ->
 
 def _packed(bounds: list, key: str, end_id: int) -> bpe.Finish:
     def finish(rows: pa.Table, ids: np.ndarray, offsets: np.ndarray) -> pa.Table:
-        packed = [zstandard.compress(np.append(ids[a:b], end_id).astype("<u4").tobytes(), 1) for a, b in zip(offsets[:-1], offsets[1:])]
+        packed = [bpe.pack(np.append(ids[a:b], end_id)) for a, b in zip(offsets[:-1], offsets[1:])]
         keys = rows[key].to_pylist()
         shards = [0 if k is None else int(np.searchsorted(bounds, k)) for k in keys]
         return rows.append_column("shard", pa.array(shards, pa.int32())).append_column("ids", pa.array(packed, pa.binary()))
@@ -192,7 +191,7 @@ def _build_files(key: str, bits: int) -> Callable[[Iterator[pa.RecordBatch]], It
                     keys, parts, size = [], [], 0
                 shard = at
                 keys.append(k)
-                parts.append(np.frombuffer(zstandard.decompress(ids.as_buffer()), "<u4"))
+                parts.append(bpe.unpack(ids.as_buffer()).astype("<u4"))
                 size += len(parts[-1])
         if parts:
             yield file()
