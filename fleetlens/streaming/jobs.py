@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from fleetlens.functions.codec import decode_enriched, decode_raw
 from fleetlens.functions.timeutil import parse_bucket_key
 from fleetlens.operators import metrics, proximity
-from fleetlens.operators.enrich import enrich_pings
+from fleetlens.operators.enrich import enrich_pings, valid_enriched
 from fleetlens.plans.pipelines import enriched_from_topic, pings_from_messages
-from fleetlens.schemas import RAW_FIELDS
+from fleetlens.schemas import ARRIVAL_ORDER, RAW_FIELDS
 from fleetlens.session import materialize, run_folder
 from fleetlens.sources.messages import read_landed, read_locations, stream_landed
 from fleetlens.sources.store import ExternalStore, KeyedStore
 from fleetlens.streaming import consumer, enricher
+from fleetlens.streaming.alerts import place_alerts, position_changes
+from fleetlens.streaming.own_clock import own_clock_stream
 from fleetlens.streaming.sinks import UpsertLog
 from fleetlens.streaming.state import trailing_avg_speed_stream
 
@@ -73,6 +75,13 @@ def enriched_sinks_job(spark: SparkSession, raw_topic: str, root: str, files_per
     return lake.select(F.lit("lake").alias("sink"), "*").unionByName(published.select(F.lit("topic").alias("sink"), "*"))
 
 
+def enrich_own_clock_job(spark: SparkSession, raw_topic: str, root: str, files_per_batch: int = 1) -> DataFrame:
+    """The enricher with lateness judged by each vehicle's own clock, into the lake and the enriched topic."""
+    enriched = own_clock_stream(stream_landed(spark, raw_topic, files_per_batch))
+    enricher.run_sinks(enriched, f"{root}/lake", f"{root}/enriched_topic", f"{root}/checkpoints")
+    return enricher.read_lake(spark, f"{root}/lake")
+
+
 def lake_repair_job(spark: SparkSession, raw_topic: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Run the enricher, then add the pairs that its lake lacks, found by a batch run over the same messages."""
     enrich_stream_job(spark, raw_topic, root, files_per_batch)
@@ -232,6 +241,21 @@ def stream_location_counts_job(
     return rows.select(F.col("hash_key").alias("location"), F.col("value_num").cast("long").alias("vehicles_count"))
 
 
+def location_alerts_job(
+    spark: SparkSession, topic: str, locations_path: str, root: str, files_per_batch: int = 1
+) -> DataFrame:
+    """An alert each time a vehicle enters or leaves a named place; a replayed batch writes its alerts over."""
+    rows = valid_enriched(decode_enriched(stream_landed(spark, topic, files_per_batch), keep=ARRIVAL_ORDER))
+    places = proximity.CircleIndex(read_locations(spark, locations_path), keep=True)
+    log = UpsertLog(spark, f"{root}/alerts", ["batch_id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.write(place_alerts(batch, places), batch_id)
+
+    consumer.start_all([("alerts", position_changes(rows), write, "append")], f"{root}/checkpoints", available_now=True)
+    return spark.read.option("basePath", log.root).parquet(log.root).drop("batch_id")
+
+
 def stream_vehicle_summary_job(spark: SparkSession, topic: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """One store record per vehicle, three fields from three writers."""
     store = KeyedStore(spark, f"{root}/store")
