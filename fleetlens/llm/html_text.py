@@ -5,7 +5,8 @@ first pass decides what structure, links and stop words make plain: blocks in
 menus, forms, adverts and the like are boilerplate, so are lists of links, and
 running text with its share of stop words is content. The second pass gives
 the short or unclear blocks in between the label of their nearest decided
-neighbours.
+neighbours. On a page without any running text that the first pass knows, as in a language
+without a list of stop words or in a short notice, long blocks or whole sentences with few links take its place.
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ BOILERPLATE_NAMES = frozenset(
     "notice popup promo promoted related respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+# Classes such as "has-sidebar" or "comments-open" tell the state of a page, not what the element is.
+STATE_BEFORE = frozenset("has is no with without".split())
+STATE_AFTER = frozenset("active closed disabled enabled hidden off on open".split())
 STOP_WORDS = frozenset(
     "a an and are as at be but by for from had has have he her his i in is it its not of on or she that the their "
     "they this to was we were which with you "
@@ -54,6 +58,7 @@ STOP_WORDS = frozenset(
 MIN_CONTENT_CHARS = 70
 MIN_STOP_DENSITY = 0.1
 MAX_LINK_DENSITY = 0.5
+_SENTENCE = re.compile(r"[.!?。！？…]['\"»”’)]*$")
 
 
 @dataclass
@@ -67,14 +72,24 @@ class Block:
     article: int
 
 
-def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
+def _names_boilerplate(value: str) -> bool:
+    """Whether a class, id or role names a part of the page around its text."""
+    for name in value.split():
+        words = _TOKEN.findall(name)
+        state = len(words) > 1 and (words[0] in STATE_BEFORE or words[-1] in STATE_AFTER)
+        if not state and not BOILERPLATE_NAMES.isdisjoint(words):
+            return True
+    return False
+
+
+def _is_boilerplate(tag: str, attributes: str, in_article: bool, by_name: bool) -> bool:
     if tag in BOILERPLATE_TAGS or (tag == "header" and not in_article):
         return True
     if tag in ("html", "body", "main", "article") or not attributes.strip():
         return False
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
-        if name in ("class", "id", "role") and not BOILERPLATE_NAMES.isdisjoint(_TOKEN.findall(value)):
+        if by_name and name in ("class", "id", "role") and _names_boilerplate(value):
             return True
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
             return True
@@ -83,8 +98,11 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def blocks(page: str) -> Iterator[Block]:
-    """The blocks of a page with text in them, in page order."""
+def blocks(page: str, name_wrappers: bool = True) -> Iterator[Block]:
+    """The blocks of a page with text in them, in page order.
+
+    Without ``name_wrappers``, the names of elements count only inside an article or main element.
+    """
     # Open elements: name, whether boilerplate surrounds the inside, number of the article or main element.
     open_: list[tuple[str, bool, int]] = [("", False, 0)]
     parts: list[str] = []
@@ -148,7 +166,7 @@ def blocks(page: str) -> Iterator[Block]:
         if tag == "li" and open_[-1][0] == "li":
             open_.pop()
         _, inside, article = open_[-1]
-        bad = inside or _is_boilerplate(tag, attributes, article > 0)
+        bad = inside or _is_boilerplate(tag, attributes, article > 0, name_wrappers or article > 0)
         if tag in ("article", "main"):
             articles += 1
             article = articles
@@ -177,12 +195,33 @@ def _first_pass(block: Block) -> bool | None:
 def main_text(page: str | None) -> str:
     """Content blocks joined by line breaks; empty for a page without any.
 
+    When nothing is left of a page with an article or main element, the names of the elements around it aren't believed.
+    """
+    found = list(blocks(page or ""))
+    text = _content(found)
+    if not text and any(b.article for b in found):
+        text = _content(list(blocks(page or "", name_wrappers=False)))
+    return text
+
+
+def _first_labels(found: list[Block]) -> list[bool | None]:
+    """Labels of the first pass, with the clearest of the unclear blocks as content if there is none."""
+    labels = [_first_pass(b) for b in found]
+    # Bytes, as scripts with many characters need fewer of them for a sentence.
+    for clear in (lambda text: len(text.encode()) >= MIN_CONTENT_CHARS, _SENTENCE.search):
+        if True not in labels:
+            labels = [True if label is None and not b.links and clear(b.text) else label for b, label in zip(found, labels)]
+    return labels
+
+
+def _content(found: list[Block]) -> str:
+    """The second pass.
+
     An unclear block looks for its nearest decided neighbours before and after
     it, inside its own article or main element if it has one. It is content
     when either is, and also when an article has no decided block at all.
     """
-    found = list(blocks(page or ""))
-    labels = [_first_pass(b) for b in found]
+    labels = _first_labels(found)
 
     def nearest(order: range) -> list[bool | None]:
         near: list[bool | None] = [None] * len(found)

@@ -291,6 +291,22 @@ def test_main_text():
     assert html_text.main_text(None) == "" and html_text.main_text("<p cla") == "" and html_text.main_text("<!--") == ""
 
 
+@pytest.mark.parametrize("before, text, after", [
+    ("<div class='layout with-sidebar'><article>", "The ship is in the harbour, and it is loading a cargo of grain for the north.", "</article></div>"),
+    ("<div class='content has-sidebar'><p>", "The ship is in the harbour, and it is loading a cargo of grain for the north.", "</p></div>"),
+    ("<div class='post comments-open'><p>", "The ship is in the harbour, and it is loading a cargo of grain for the north.", "</p></div>"),
+    ("<div class='widget-page'><main><p>", "The ship is in the harbour, and it is loading a cargo of grain for the north.", "</p></main></div>"),
+    ("<div><p>", "Судно стоит в гавани и берёт на борт зерно, которое завтра отправится на север.", "</p></div>"),
+    ("<div><p>", "货轮停泊在港口，正在装载明天运往北方的粮食，预计傍晚完成。", "</p></div>"),
+    ("<div>", "Harbour closed today.", "</div>"),
+])
+def test_ordinary_pages_keep_their_text(before, text, after):
+    # Made-up pages whose layout or language says little about what is content.
+    menu, end = "<nav><a href=x>Home</a> <a href=y>News</a></nav>", "<div class='site-footer'>Imprint and terms.</div>"
+    page = f"<html><body>{menu}{before}{text}{after}<div class='cookie-notice'>We use cookies.</div>{end}</body></html>"
+    assert html_text.main_text(page) == text
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     ranks = bpe.rank_encoder(bpe.read_ranks())
