@@ -279,9 +279,18 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each component, that with the smallest id; columns stay as they are."""
+    """One row of each component, that with the smallest id; columns stay as they are.
+
+    Rows without an id come last. Of rows that repeat an id only one stays when their texts are similar. All rows without words stay.
+    """
+    columns = docs.columns
+    if not docs.groupBy(id_col).count().where(F.col(id_col).isNull() | (F.col("count") > 1)).isEmpty():
+        # Such rows need names of their own, which are stored as they can't be made twice.
+        own = F.struct(F.col(id_col).isNull().alias("none"), F.coalesce(id_col, F.lit(0)).alias("id"), F.monotonically_increasing_id().alias("row"))
+        docs = materialize(docs.withColumn("_row", own), f"{run_folder(docs.sparkSession, 'jaccard')}/numbered")
+        id_col = "_row"
     near = similar_documents(docs, id_col, text_col).where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(near.distinct(), id_col, "left_anti").select(*docs.columns)
+    return docs.join(near.distinct(), id_col, "left_anti").select(*columns)
 
 
 def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
