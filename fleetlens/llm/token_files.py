@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from fleetlens.llm import bpe
-from fleetlens.session import materialize, run_folder
+from fleetlens.session import run_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
@@ -222,7 +222,10 @@ def write_token_files(
         + [T.StructField(c, T.ArrayType(T.LongType())) for c in ("lengths", "zeros")]
         + [T.StructField(c, T.ArrayType(T.BinaryType())) for c in ("planes", "ranks")]
     )
-    return materialize(ordered.mapInArrow(_build_files(key, bits), schema), path)
+    files = ordered.mapInArrow(_build_files(key, bits), schema)
+    # A file is one row of some megabytes. Small row groups keep a writer from holding many of them, and upper planes compress well.
+    files.write.option("compression", "zstd").option("parquet.block.size", 16 << 20).parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def open_file(row) -> WaveletMatrix:
