@@ -44,10 +44,10 @@ def _step(step_seconds: int):
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(step_seconds))
 
 
-def _pair(pings: DataFrame, step_seconds: int, watermark: str | None = None) -> DataFrame:
+def _pair(pings: DataFrame, earlier: DataFrame, step_seconds: int, watermark: str | None = None) -> DataFrame:
     # The key is a ping's own time on one side and the time one step later on the other.
     cur = pings.select(*RAW_FIELDS, F.col("timestamp").alias("k"))
-    prev = pings.select(
+    prev = earlier.select(
         *[F.col(c).alias(PREFIX + c) for c in RAW_FIELDS], (F.col("timestamp") + _step(step_seconds)).alias(PREFIX + "k")
     )
     if watermark:
@@ -56,15 +56,17 @@ def _pair(pings: DataFrame, step_seconds: int, watermark: str | None = None) ->
     return cur.join(prev, same, "inner").drop("k", PREFIX + "k")
 
 
-def pair_with_previous(pings: DataFrame, step_seconds: int = 1) -> DataFrame:
+def pair_with_previous(pings: DataFrame, step_seconds: int = 1, earlier: DataFrame | None = None) -> DataFrame:
     """Join each ping with every ping of the same vehicle exactly ``step_seconds`` earlier.
 
+    The partners come from ``earlier``, or from ``pings`` themselves by default.
+
     Output: the later ping's four fields, then the earlier one's with prefix
     ``p_``. Only pairs ever meet in the join: pings that repeat one timestamp,
     as from a device whose clock is stuck, are not compared with each other.
     The input is read once for each side, so pings that are costly to decode should be stored first.
     """
-    return _pair(pings, step_seconds)
+    return _pair(pings, pings if earlier is None else earlier, step_seconds)
 
 
 def pair_stream(pings: DataFrame, step_seconds: int = 1, delay_seconds: int = 10) -> DataFrame:
@@ -75,7 +77,7 @@ def pair_stream(pings: DataFrame, step_seconds: int = 1, delay_seconds: int = 10
     newest ping plus one step, and Spark goes by the side that lags, so the watermark trails the newest ping by
     ``delay_seconds``. ``pings`` must not carry a watermark already.
     """
-    return _pair(pings, step_seconds, f"{delay_seconds} seconds")
+    return _pair(pings, pings, step_seconds, f"{delay_seconds} seconds")
 
 
 def enrich_pairs(pairs: DataFrame, step_seconds: int = 1) -> DataFrame:

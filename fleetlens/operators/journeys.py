@@ -76,3 +76,29 @@ def location_visits(track: DataFrame, locations: DataFrame) -> DataFrame:
     after = F.lead("moment").over(Window.partitionBy("location", "vehicle_id").orderBy("moment"))
     visits = crossings.withColumn("departed_at", after).where("arrives")
     return visits.select("location", "vehicle_id", F.col("moment").alias("arrived_at"), "departed_at")
+
+
+def trip_flows(enriched: DataFrame, trips: DataFrame, locations: DataFrame) -> DataFrame:
+    """Trips between each two named locations: their number, ``mean_minutes`` and ``mean_distance_km``.
+
+    ``trips`` are those of :func:`vehicle_trips` over ``enriched``. A trip counts for every pair of a
+    location around its first position and one around its last; without either it isn't counted.
+    """
+    ends = F.array(
+        F.struct(F.col("started_at").alias("timestamp"), F.lit(True).alias("starts")),
+        F.struct(F.col("ended_at").alias("timestamp"), F.lit(False).alias("starts")),
+    )
+    ends = trips.select("vehicle_id", "started_at", "ended_at", "distance_km", F.inline(ends))
+    # Only the rows at the ends of trips need a position.
+    at_ends = enriched.join(ends.select("vehicle_id", "timestamp"), ["vehicle_id", "timestamp"], "left_semi")
+    inside = points_in_circles(ends.join(positions(at_ends), ["vehicle_id", "timestamp"]), locations)
+    # The lists hold the circles around one position.
+    both = inside.groupBy("vehicle_id", "started_at", "ended_at", "distance_km").agg(
+        F.collect_list(F.when(F.col("starts"), F.col("location"))).alias("origins"),
+        F.collect_list(F.when(~F.col("starts"), F.col("location"))).alias("targets"),
+    )
+    both = both.withColumn("from_location", F.explode("origins")).withColumn("to_location", F.explode("targets"))
+    minutes = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(MICROS["minute"])
+    return both.groupBy("from_location", "to_location").agg(
+        F.count("*").alias("trips"), F.avg(minutes).alias("mean_minutes"), F.avg("distance_km").alias("mean_distance_km")
+    )

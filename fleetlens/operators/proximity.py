@@ -34,7 +34,8 @@ LEVELS = (0.01, 0.1, 1.0, 10.0, 90.0)
 MAX_BROADCAST_ROWS = 200_000
 
 
-def _finite(c):
+def finite(c):
+    """Condition: neither null, NaN nor infinite."""
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(math.inf))
 
 
@@ -59,7 +60,7 @@ def circle_cells(circles: DataFrame, levels=LEVELS) -> DataFrame:
     than every distance, so such a circle covers the whole globe.
     """
     r = F.col("radius_km")
-    usable = _finite(F.col("c_lat")) & _finite(F.col("c_lon")) & r.isNotNull() & (F.isnan(r) | (r > 0))
+    usable = finite(F.col("c_lat")) & finite(F.col("c_lon")) & r.isNotNull() & (F.isnan(r) | (r > 0))
     lat, lon = _normalised(F.col("c_lat"), F.col("c_lon"))
     ang = r / F.lit(EARTH_RADIUS_KM)  # angular radius, radians
     everywhere = F.isnan(r) | (ang >= F.lit(math.pi))
@@ -108,9 +109,9 @@ def circle_cells(circles: DataFrame, levels=LEVELS) -> DataFrame:
 def point_cells(points: DataFrame, levels=LEVELS) -> DataFrame:
     """Each point with finite coordinates, once per grid level, with its cell."""
     lat_n, lon_n = _normalised(F.col("latitude"), F.col("longitude"))
-    finite = _finite(F.col("latitude")) & _finite(F.col("longitude"))
+    placeable = finite(F.col("latitude")) & finite(F.col("longitude"))
     lv = F.explode(F.array(*[F.lit(x) for x in levels])).alias("level")
-    placed = points.where(finite).select("*", lat_n.alias("_lat_n"), lon_n.alias("_lon_n"), lv)
+    placed = points.where(placeable).select("*", lat_n.alias("_lat_n"), lon_n.alias("_lon_n"), lv)
     size = F.col("level")
     n_lon = F.round(F.lit(360.0) / size).cast("long")
     top = F.round(F.lit(90.0) / size).cast("long") - 1

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.codec import decode_enriched, decode_raw
 from fleetlens.functions.timeutil import parse_bucket_key, utc_date
-from fleetlens.operators import journeys, metrics, proximity, quality
+from fleetlens.operators import journeys, metrics, nearest, proximity, quality
 from fleetlens.operators.enrich import enrich_pings, pair_with_previous
-from fleetlens.plans import pipelines
-from fleetlens.schemas import ENRICHED_FIELDS, RAW_FIELDS
+from fleetlens.plans import daily, pipelines
+from fleetlens.schemas import DB_BUCKETS, DB_LOCATIONS, DB_VEHICLES, ENRICHED_FIELDS, RAW_FIELDS
 from fleetlens.session import materialize, run_folder
 from fleetlens.sources.messages import read_landed, read_locations, write_messages
-from fleetlens.sources.store import KeyedStore, compact_writes, read_export, records_from_export
+from fleetlens.sources.store import KeyedStore, audit_store, compact_writes, read_export, records_from_export
 
 
 def _messages(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -124,6 +124,19 @@ def vehicle_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.vehicle_trips(_enriched(spark, folder))
 
 
+def trip_flows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips between each two named locations, with their mean duration and distance."""
+    enriched = _enriched_once(spark, folder, "trip-flows")
+    return journeys.trip_flows(enriched, journeys.vehicle_trips(enriched), _locations(spark, folder))
+
+
+def nearest_vehicles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For each delivery place the vehicle whose last known position is nearest."""
+    places = read_locations(spark, f"{folder}/places.parquet")
+    found = nearest.nearest(metrics.latest_position(_enriched(spark, folder)), places)
+    return found.select("location", "vehicle_id", "distance_km")
+
+
 def location_visits_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every visit of a vehicle to a named location, with arrival and departure."""
     track = materialize(journeys.positions(_enriched(spark, folder)), f"{run_folder(spark, 'location-visits')}/track")
@@ -164,6 +177,14 @@ def enrich_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
     return write_lake(enriched, f"{run_folder(spark, 'enrich-backfill')}/lake")
 
 
+def enrich_daily_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly enricher: the raw topic one arrival day after the other into the lake."""
+    messages, root = _messages(spark, folder, "ping_messages"), run_folder(spark, "enrich-daily")
+    for day in daily.arrival_days(messages):
+        daily.enrich_day(messages, day, root)
+    return daily.read_daily_lake(spark, root)
+
+
 def raw_total_distance_job(spark: SparkSession, folder: str) -> DataFrame:
     """Total distance per vehicle straight from the raw topic."""
     enriched = _enriched_from_raw(spark, folder, "raw-total-distance")
@@ -275,6 +296,17 @@ def store_compaction_job(spark: SparkSession, folder: str) -> DataFrame:
     return base.select("db", "hash_key", "field", "value")
 
 
+def store_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics in the compacted store that are missing, wrong or without any history behind them."""
+    truth = pipelines.store_records(_enriched_once(spark, folder, "store-audit"), _locations(spark, folder))
+    fields = {
+        DB_VEHICLES: ["total_distance_km", "speed_5m_average"],
+        DB_BUCKETS: ["vehicle_id", "max_speed"],
+        DB_LOCATIONS: ["vehicles_count"],
+    }
+    return audit_store(store_compaction_job(spark, folder), truth, fields)
+
+
 def store_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Merge freshly computed metrics into the exported store; every other field and key is kept."""
     root = run_folder(spark, "store-upsert")

@@ -222,18 +222,54 @@ LOCATION_COUNTS_MANY_PLACES_SQL = f"""WITH {ENRICHED_DECODED},
 {re.sub(r"\blocations\b", "places", _LOCATION_COUNTS)}
 SELECT location, vehicles_count FROM location_counts"""
 
-VEHICLE_TRIPS_SQL = f"""WITH {ENRICHED_DECODED},
-gaps AS (
+_TRIPS = """gaps AS (
   SELECT *, "timestamp" - lag("timestamp") OVER (PARTITION BY vehicle_id ORDER BY "timestamp") AS gap FROM enriched
 ),
 trips AS (
   SELECT *, count(*) FILTER (gap > INTERVAL 5 MINUTE) OVER (
     PARTITION BY vehicle_id ORDER BY "timestamp" RANGE UNBOUNDED PRECEDING
   ) AS trip FROM gaps
+),
+vehicle_trips AS (
+  SELECT vehicle_id, min("timestamp") AS started_at, max("timestamp") AS ended_at, count(*) AS pings,
+         sum(distance_km) AS distance_km, max(speed) AS max_speed
+  FROM trips GROUP BY vehicle_id, trip
+)"""
+
+VEHICLE_TRIPS_SQL = f"""WITH {ENRICHED_DECODED},
+{_TRIPS}
+SELECT vehicle_id, started_at, ended_at, pings, distance_km, max_speed FROM vehicle_trips"""
+
+TRIP_FLOWS_SQL = f"""WITH {ENRICHED_DECODED},
+{_TRIPS},
+track AS (
+  SELECT vehicle_id, "timestamp" AS t, latitude, longitude FROM enriched
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id, "timestamp" ORDER BY latitude DESC, longitude DESC) = 1
+),
+inside AS (
+  SELECT l.location, v.vehicle_id, v.t FROM locations l JOIN track v
+    ON {_haversine('v.latitude', 'v.longitude', 'l.latitude', 'l.longitude')} < l.radius_km
+)
+SELECT a.location AS from_location, b.location AS to_location, count(*) AS trips,
+       avg(epoch_us(ended_at) - epoch_us(started_at)) / 6e7 AS mean_minutes, avg(distance_km) AS mean_distance_km
+FROM vehicle_trips v
+JOIN inside a ON a.vehicle_id = v.vehicle_id AND a.t = started_at
+JOIN inside b ON b.vehicle_id = v.vehicle_id AND b.t = ended_at
+GROUP BY a.location, b.location"""
+
+NEAREST_VEHICLES_SQL = f"""WITH {ENRICHED_DECODED},
+{_latest('enriched')},
+centres AS (SELECT DISTINCT latitude, longitude FROM places WHERE isfinite(latitude) AND isfinite(longitude)),
+measured AS (
+  SELECT c.latitude, c.longitude, v.vehicle_id,
+         {_haversine('v.latitude', 'v.longitude', 'c.latitude', 'c.longitude')} AS distance_km
+  FROM centres c, latest v WHERE isfinite(v.latitude) AND isfinite(v.longitude)
+),
+chosen AS (
+  SELECT latitude, longitude, min((distance_km, vehicle_id)) AS best FROM measured GROUP BY latitude, longitude
 )
-SELECT vehicle_id, min("timestamp") AS started_at, max("timestamp") AS ended_at, count(*) AS pings,
-       sum(distance_km) AS distance_km, max(speed) AS max_speed
-FROM trips GROUP BY vehicle_id, trip"""
+SELECT p.location, best[2] AS vehicle_id, best[1] AS distance_km
+FROM places p LEFT JOIN chosen c ON p.latitude = c.latitude AND p.longitude = c.longitude"""
 
 LOCATION_VISITS_SQL = f"""WITH {ENRICHED_DECODED},
 track AS (
@@ -281,6 +317,16 @@ FROM pairs"""
 ENRICH_BACKFILL_SQL = f"""WITH {BACKFILL}
 SELECT vehicle_id, latitude, longitude, "timestamp", distance_km, speed FROM backfill"""
 
+ENRICH_DAILY_SQL = f"""WITH {RAW_DECODED}
+SELECT vehicle_id, latitude, longitude, "timestamp", distance_km, distance_km * 3600.0 AS speed, arrival_day
+FROM (
+  SELECT c.vehicle_id, c.latitude, c.longitude, c."timestamp",
+         CAST(greatest(c.ingest_time, p.ingest_time) AS DATE) AS arrival_day,
+         {_haversine('c.latitude', 'c.longitude', 'p.latitude', 'p.longitude')} AS distance_km
+  FROM valid_pings c JOIN valid_pings p
+    ON c.vehicle_id = p.vehicle_id AND c."timestamp" = p."timestamp" + INTERVAL 1 SECOND
+)"""
+
 RAW_TOTAL_DISTANCE_SQL = f"""WITH {BACKFILL}
 SELECT vehicle_id, sum(distance_km) AS total_distance_km FROM backfill GROUP BY vehicle_id"""
 
@@ -342,6 +388,29 @@ STORE_METRICS_SQL = f"""WITH {ENRICHED_DECODED},
 {_store_records('enriched')}
 SELECT db, hash_key, field, value_text, value_num FROM new_records"""
 
+STORE_AUDIT_SQL = f"""WITH {ENRICHED_DECODED},
+{_store_records('enriched')},
+fields(db, field) AS (
+  VALUES (0, 'total_distance_km'), (0, 'speed_5m_average'), (1, 'vehicle_id'), (1, 'max_speed'), (2, 'vehicles_count')
+),
+stored AS ({STORE_COMPACTION_SQL}),
+old AS (
+  SELECT s.*, CASE WHEN regexp_matches(trim(value), {_DECIMAL}) THEN TRY_CAST(trim(value) AS DOUBLE) END AS number
+  FROM stored s SEMI JOIN fields f ON s.db = f.db AND s.field = f.field
+),
+compared AS (
+  SELECT coalesce(o.db, n.db) AS db, coalesce(o.hash_key, n.hash_key) AS hash_key, coalesce(o.field, n.field) AS field,
+         o.value AS stored_value, n.value_text AS true_text, n.value_num AS true_num,
+         CASE WHEN o.db IS NULL THEN 'missing' WHEN n.db IS NULL THEN 'surplus'
+              WHEN n.value_text IS NOT NULL THEN CASE WHEN value <> n.value_text THEN 'wrong' END
+              WHEN isnan(n.value_num) THEN CASE WHEN value <> 'NaN' THEN 'wrong' END
+              WHEN number = n.value_num THEN NULL
+              WHEN isfinite(n.value_num) AND abs(number - n.value_num) <= abs(n.value_num) / 1e6 THEN NULL
+              ELSE 'wrong' END AS finding
+  FROM old o FULL JOIN new_records n ON o.db = n.db AND o.hash_key = n.hash_key AND o.field = n.field
+)
+SELECT db, hash_key, field, finding, stored_value, true_text, true_num FROM compared WHERE finding IS NOT NULL"""
+
 # Query name -> reference SQL. A stream's final state must equal its batch result.
 ORACLE_SQL = {
     "total_distance": TOTAL_DISTANCE_SQL,
@@ -354,6 +423,10 @@ ORACLE_SQL = {
     "time_bucket_keys": TIME_BUCKET_KEYS_SQL,
     "vehicle_trips": VEHICLE_TRIPS_SQL,
     "location_visits": LOCATION_VISITS_SQL,
+    "trip_flows": TRIP_FLOWS_SQL,
+    "nearest_vehicles": NEAREST_VEHICLES_SQL,
+    "enrich_daily": ENRICH_DAILY_SQL,
+    "store_audit": STORE_AUDIT_SQL,
     "location_counts_many_places": LOCATION_COUNTS_MANY_PLACES_SQL,
     "store_compaction": STORE_COMPACTION_SQL,
     "latest_position": LATEST_POSITION_SQL,

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -254,6 +255,37 @@ def compact_writes(writes: DataFrame, path: str) -> DataFrame:
     return base
 
 
+def audit_store(stored: DataFrame, truth: DataFrame, fields: dict[int, list[str]], tolerance: float = 1e-6) -> DataFrame:
+    """Every value of the store that disagrees with ``truth``, one row per ``(db, hash_key, field)`` at fault.
+
+    ``stored`` holds values as text, ``truth`` typed records; neither repeats a key. Only the named ``fields`` of
+    each namespace are compared. ``finding`` is "missing" when the store lacks the value, "surplus" when
+    the truth does, and "wrong" when they disagree. Texts must be equal. A number must be written as a decimal number, at most
+    ``tolerance`` times the true value away from it, and NaN as "NaN".
+    """
+    key = ["db", "hash_key", "field"]
+    checked = reduce(lambda a, b: a | b, [(F.col("db") == db) & F.col("field").isin(names) for db, names in fields.items()])
+    stored = stored.where(checked).select(*key, F.col("value").alias("stored_value"), F.lit(True).alias("in_store"))
+    truth = truth.where(checked).select(
+        *key, F.col("value_text").alias("true_text"), F.col("value_num").alias("true_num"), F.lit(True).alias("in_truth")
+    )
+    written, true = F.trim("stored_value"), F.col("true_num")
+    number = F.when(written.rlike(DECIMAL_NUMBER), written.try_cast("double"))
+    near = (number == true) | ((F.abs(number - true) <= F.abs(true) * tolerance) & (F.abs(true) < float("inf")))
+    agrees = (
+        F.when(F.col("true_text").isNotNull(), F.col("stored_value") == F.col("true_text"))
+        .when(F.isnan(true), F.col("stored_value") == "NaN")
+        .otherwise(near)
+    )
+    finding = (
+        F.when(F.col("in_store").isNull(), "missing")
+        .when(F.col("in_truth").isNull(), "surplus")
+        .when(~F.coalesce(agrees, F.lit(False)), "wrong")
+    )
+    both = stored.join(truth, key, "full").withColumn("finding", finding).where("finding IS NOT NULL")
+    return both.select(*key, "finding", "stored_value", "true_text", "true_num")
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a store export ``(db, hash_key, field, value)``."""
     return spark.read.schema(STORE_EXPORT).parquet(path)
