@@ -300,6 +300,15 @@ FROM enr_decoded"""
 DECODE_RAW_SQL = f"""WITH {RAW_DECODED}
 SELECT topic_partition, msg_offset, vehicle_id, latitude, longitude, "timestamp" FROM raw_decoded"""
 
+TOPIC_REPLAY_SQL = f"""WITH {RAW_DECODED},
+starts AS (
+  SELECT topic_partition, min(msg_offset) AS first FROM ping_messages
+  WHERE CAST(ingest_time AS TIMESTAMP) >= TIMESTAMP '2026-03-05 00:00:00' GROUP BY topic_partition
+)
+SELECT DISTINCT ON (r.topic_partition, msg_offset)
+       r.topic_partition, msg_offset, vehicle_id, latitude, longitude, "timestamp"
+FROM raw_decoded r JOIN starts s ON r.topic_partition = s.topic_partition AND msg_offset >= first"""
+
 QUARANTINE_REJECTED_SQL = f"""WITH {RAW_DECODED}
 SELECT topic_partition, msg_offset, ingest_time, msg_value,
   list_filter([
@@ -427,6 +436,7 @@ ORACLE_SQL = {
     "nearest_vehicles": NEAREST_VEHICLES_SQL,
     "enrich_daily": ENRICH_DAILY_SQL,
     "store_audit": STORE_AUDIT_SQL,
+    "topic_replay": TOPIC_REPLAY_SQL,
     "location_counts_many_places": LOCATION_COUNTS_MANY_PLACES_SQL,
     "store_compaction": STORE_COMPACTION_SQL,
     "latest_position": LATEST_POSITION_SQL,
