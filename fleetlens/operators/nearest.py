@@ -22,8 +22,8 @@ from fleetlens.functions.geo import haversine_km
 from fleetlens.operators.proximity import finite
 from fleetlens.session import materialize, run_folder
 
-# Cubes along each axis are 2 to the power of these; the smallest are about 100 m wide.
-LEVELS = (2, 5, 8, 11, 14, 17)
+# Cubes along each axis are 2 to the power of these; the smallest are about 12 m wide.
+LEVELS = (2, 5, 8, 11, 14, 17, 20)
 AXES = ("x", "y", "z")
 
 # Boxes are dropped only if they are farther away by more than this part of the Earth's radius (6 mm),

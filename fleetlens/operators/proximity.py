@@ -8,7 +8,7 @@ circle, and the haversine test then keeps exactly those strictly inside.
 Nothing compares all points with all circles.
 
 The circle side is small (a few cells per named place). It is broadcast
-after its row count is checked against ``max_broadcast_rows``; beyond that
+after its rows and the length of their names are checked; beyond these limits
 both sides are shuffled on the cell key and adaptive execution splits a cell
 that holds a large share of the points.
 
@@ -30,8 +30,9 @@ from fleetlens.functions.geo import EARTH_RADIUS_KM, haversine_km
 # Grid levels as cell sizes in degrees; each divides 180 and 360 evenly.
 LEVELS = (0.01, 0.1, 1.0, 10.0, 90.0)
 
-# Broadcast the circle cells when there are at most this many.
+# Broadcast the circle cells when there are at most this many, with names of at most so many bytes in all.
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_NAME_BYTES = 32 << 20
 
 
 def finite(c):
@@ -126,8 +127,8 @@ def point_cells(points: DataFrame, levels=LEVELS) -> DataFrame:
 class CircleIndex:
     """Named circles laid out on the grid once, for joining many point sets.
 
-    The cells are counted once against ``max_broadcast_rows`` to decide
-    between a broadcast and a shuffled join. With ``keep=True`` they are also
+    The cells are counted once, against ``max_broadcast_rows`` and
+    :data:`MAX_BROADCAST_NAME_BYTES`, to decide between a broadcast and a shuffled join. With ``keep=True`` they are also
     cached, so a stream that counts positions every micro-batch does not lay
     them out again.
     """
@@ -145,7 +146,8 @@ class CircleIndex:
         self.cells = circle_cells(circ, levels)
         if keep:
             self.cells = self.cells.cache()
-        self.broadcast = self.cells.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+        size = self.cells.limit(max_broadcast_rows + 1).agg(F.count("*"), F.sum(F.octet_length("location"))).first()
+        self.broadcast = size[0] <= max_broadcast_rows and (size[1] or 0) <= MAX_BROADCAST_NAME_BYTES
 
     def points_inside(self, points: DataFrame) -> DataFrame:
         """Pairs (circle, point) with the point strictly inside the circle.

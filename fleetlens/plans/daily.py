@@ -55,6 +55,7 @@ def enrich_day(messages: DataFrame, day: date, root: str) -> int:
     landed = read_additions(spark, pings, PINGS)
     new = landed.where(F.col("arrival_day") == F.lit(day))
     # Partners lie one second away, so only the dates around the new pings are read of all earlier ones.
+    # The calendar bounds what is broadcast: one row for each date.
     step = F.expr("INTERVAL 1 SECOND")
     dates = new.select(F.explode(F.array(utc_date(F.col("timestamp") - step), utc_date(F.col("timestamp") + step))).alias("event_date"))
     before = landed.where(F.col("arrival_day") < F.lit(day)).join(F.broadcast(dates.distinct()), "event_date", "left_semi")

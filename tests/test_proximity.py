@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from fleetlens.operators import proximity
 from fleetlens.functions.geo import EARTH_RADIUS_KM
 from fleetlens.operators.proximity import circle_cells, points_in_circles
 
@@ -86,3 +87,12 @@ def test_cells_per_circle_stay_few(spark):
     ).selectExpr("location", "latitude AS c_lat", "longitude AS c_lon", "radius_km")
     counts = {r.location: r["count"] for r in circle_cells(circ).groupBy("location").count().collect()}
     assert max(counts.values()) <= 100
+
+
+def test_circles_with_very_long_names_are_not_broadcast(spark, monkeypatch):
+    circles = spark.createDataFrame([("x" * 500, 1.0, 1.0, 2.0)], "location string, latitude double, longitude double, radius_km double")
+    points = spark.createDataFrame([("v", 1.0, 1.0)], "vehicle_id string, latitude double, longitude double")
+    assert proximity.CircleIndex(circles).broadcast
+    monkeypatch.setattr(proximity, "MAX_BROADCAST_NAME_BYTES", 400)
+    index = proximity.CircleIndex(circles)
+    assert not index.broadcast and index.points_inside(points).count() == 1
