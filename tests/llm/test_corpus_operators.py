@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import glob
 import hashlib
 import random
 import re
@@ -14,6 +15,7 @@ import pytest
 
 from fleetlens.llm import bpe, chat, embeddings, html_text, jaccard, language_model, mixing, quality, repeats, token_files
 from fleetlens.llm.graph import components
+from fleetlens.session import shared_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -278,6 +280,27 @@ def test_chat_round_trip_with_control_strings(spark):
     assert written[-1].text[written[-1].loss_start : written[-1].loss_end] == "é"
 
 
+def test_chat_digests_come_from_written_examples(spark):
+    # Made-up turns. Some follow the last reply, and one conversation has no reply at all.
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "<|im_start|>b"), (1, 2, "assistant", ""), (1, 3, "user", "c"), (2, 0, "user", "d"), (2, 1, "user", "")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    segments = chat.format_turns(turns)
+    examples = chat.examples(segments, rest=True)
+    assert [(r.conv_id, r.turn_no, r.loss_start is None) for r in examples.sort("conv_id", "turn_no").collect()] == [
+        (1, 2, False), (1, 3, False), (1, 4, True), (2, 2, True)]
+    back = chat.read_examples(examples).select("conv_id", "turn_no", "segment", "loss_start", "loss_end")
+    assert sorted(map(str, back.collect())) == sorted(map(str, segments.select(*back.columns).collect()))
+    digests = chat.conversation_digests(segments).collect()
+    before = set(glob_chat(spark))
+    assert sorted(chat.format_conversations(turns).collect()) == sorted(digests)
+    (folder,) = set(glob_chat(spark)) - before
+    assert spark.read.parquet(folder).where("loss_start IS NOT NULL").count() == 2
+
+
+def glob_chat(spark) -> list[str]:
+    return glob.glob(f"{shared_root(spark).removeprefix('file:')}/fleetlens/chat-*")
+
+
 def test_main_text():
     page = (
         "<html><head><title>T</title></head><body><nav><a href=x>Home</a></nav><div class='cookie notice'>We use cookies</div>"
