@@ -76,8 +76,12 @@ def pair_stream(pings: DataFrame, step_seconds: int = 1, delay_seconds: int = 10
     as the watermark passes it. A ping has one row of state on each side. The newest key of the earlier side is the
     newest ping plus one step, and Spark goes by the side that lags, so the watermark trails the newest ping by
     ``delay_seconds``. ``pings`` must not carry a watermark already.
+
+    Both sides read the pings from one exchange, so each micro-batch is read and decoded once. It deals them out as the
+    join wants the later side, which therefore needs no further exchange.
     """
-    return _pair(pings, pings, step_seconds, f"{delay_seconds} seconds")
+    dealt = pings.repartition("vehicle_id", "timestamp")
+    return _pair(dealt, dealt, step_seconds, f"{delay_seconds} seconds")
 
 
 def enrich_pairs(pairs: DataFrame, step_seconds: int = 1) -> DataFrame:

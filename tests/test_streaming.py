@@ -62,6 +62,15 @@ def test_watermarked_pairing_and_restart(spark, scratch):
     assert published.count() == 5
 
 
+def test_pairing_decodes_each_micro_batch_once(spark, scratch):
+    _land(spark, f"{scratch}/topic", 0, [_raw("a", 0), _raw("a", 1)], scratch)
+    enriched = enricher.enriched_stream(stream_landed(spark, f"{scratch}/topic"))
+    query = enricher.start_lake_sink(enriched, f"{scratch}/lake", f"{scratch}/checkpoint", available_now=True)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert plan.count("Generate inline") == 1 and "ReusedExchange" in plan
+
+
 def _enriched_doc(v: str, t: float, speed: float) -> dict:
     ts = (T0 + timedelta(seconds=t)).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
     return {"vehicle_id": v, "latitude": 48.85, "longitude": 2.35, "timestamp": ts, "distance_km": speed / 3600,
