@@ -21,6 +21,12 @@ def test_enrichment_is_one_equi_join_without_python(spark, sf001):
     assert "SortMergeJoin" in plan or "HashJoin" in plan
 
 
+def test_filters_on_decoded_columns_parse_nothing_again(spark, sf001):
+    plan = _plan(pipelines.pings_from_messages(read_landed(spark, os.path.join(sf001, "ping_messages.parquet"))))
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("try_cast" in line or "RLIKE" in line for line in filters)
+
+
 def test_scan_reads_only_the_value_column(spark, sf001):
     df = pipelines.enriched_from_messages(read_landed(spark, os.path.join(sf001, "ping_messages.parquet")))
     plan = df._jdf.queryExecution().executedPlan().toString()
